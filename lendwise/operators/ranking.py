@@ -37,11 +37,12 @@ def top_k(df: DataFrame, order: Sequence, k: int, rank_col: str = "rank") -> Dat
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, rank_col: str = "rank",
                 bucket: Column | None = None, bucket_desc: bool = False,
-                running: dict[str, str] | None = None) -> DataFrame:
+                bucket_nulls_first: bool | None = None, running: dict[str, str] | None = None) -> DataFrame:
     """Number rows 1..n inside each key by ``order``; optionally add running sums.
 
     ``bucket`` is a coarse expression that never decreases along ``order`` (never
-    increases when ``bucket_desc``), such as the month of a leading date column or
+    increases when ``bucket_desc``; NULL buckets placed as the leading column's NULLs
+    are, Spark's default unless ``bucket_nulls_first`` says otherwise), such as the month of a leading date column or
     the first letters of a leading text column.  Rows are numbered inside each
     (key, bucket) slice, and per-slice counts -- a small table -- give each slice
     its offset, so no task has to hold a whole hot key.  Slices are a pure function
@@ -68,7 +69,12 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, rank_col: s
         local = local.withColumn(f"_lsum_{name}", F.sum(src).over(frame))
     totals = sliced.groupBy(*slice_keys).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(src).alias(f"_tsum_{name}") for name, src in running.items()])
-    bucket_sort = F.col("_bucket").desc_nulls_last() if bucket_desc else F.col("_bucket").asc_nulls_first()
+    nulls_first = (not bucket_desc) if bucket_nulls_first is None else bucket_nulls_first
+    b = F.col("_bucket")
+    if bucket_desc:
+        bucket_sort = b.desc_nulls_first() if nulls_first else b.desc_nulls_last()
+    else:
+        bucket_sort = b.asc_nulls_first() if nulls_first else b.asc_nulls_last()
     w_prev = (Window.partitionBy(*_cols(key_cols)).orderBy(bucket_sort)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
