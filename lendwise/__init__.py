@@ -11,3 +11,15 @@ and :mod:`lendwise.functions`; table readers and writers in :mod:`lendwise.sourc
 from lendwise.session import build_session, scratch_dir
 
 __all__ = ["build_session", "scratch_dir"]
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's functions inside task closures, so executors need no install."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()
