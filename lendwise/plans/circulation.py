@@ -18,6 +18,7 @@ from lendwise.functions.text import norm_key, strip
 from lendwise.operators.loans import distinct_loans
 from lendwise.operators.ranking import month_bucket, rank_within, top_k, top_k_per_key
 from lendwise.operators.reasons import first_failure
+from lendwise.session import scratch_dir
 from lendwise.sources.tables import Tables
 
 # ---------------------------------------------------------------- policy and fines
@@ -348,3 +349,111 @@ SELECT p.request_id, p.user_id, u.name, p.book_id, b.title, p.request_date,
        CAST(row_number() OVER (ORDER BY p.request_date, p.request_id) AS INTEGER) AS rank
 FROM p JOIN users u ON u.user_id = p.user_id JOIN books b ON b.book_id = p.book_id WHERE p.rn = 1
 """
+
+# ---------------------------------------------------------------- allocation of the queue
+
+UNDECIDED, GRANTED, REFUSED = 0, 1, 2
+
+
+def _prior_counts(df: DataFrame, keys: list[str], tag: str) -> DataFrame:
+    """Per request: grants before it and undecided requests up to it, within ``keys``."""
+    ranked = rank_within(df, keys, [F.asc("request_date"), F.asc("request_id")], f"_r{tag}",
+                         bucket=month_bucket("request_date"),
+                         running={f"_g{tag}": "_is_g", f"_u{tag}": "_is_u"})
+    return ranked.withColumn(f"_g{tag}", F.col(f"_g{tag}") - F.col("_is_g")).drop(f"_r{tag}")
+
+
+def _with_priors(df: DataFrame) -> DataFrame:
+    df = (df.withColumn("_is_g", (F.col("status") == GRANTED).cast("long"))
+          .withColumn("_is_u", (F.col("status") == UNDECIDED).cast("long")))
+    df = _prior_counts(df, ["user_id"], "u")
+    df = _prior_counts(df, ["book_id"], "b")
+    return _prior_counts(df, ["user_id", "book_id"], "p")
+
+
+def allocate_requests_df(requests: DataFrame, users: DataFrame, books: DataFrame, issues: DataFrame,
+                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Decide every pending request as staff approving the queue oldest first would.
+
+    Each request is judged against the snapshot changed by earlier grants: a grant
+    takes a member slot and a book copy and opens the (member, book) pair.  The
+    decisions come from rounds instead of one sequential pass.  In a round an
+    undecided request is refused when the grants already known *before it* leave
+    its member no slot, its book no copy or its pair open (more earlier grants can
+    only make that worse), and granted when even granting every undecided request
+    before it would leave a slot and a copy and none of them is for the same pair.
+    The oldest undecided request always falls in one of the two cases, so every
+    round decides at least one request.  Reasons are derived at the end from the
+    grants that precede each refused request.
+    """
+    # rounds are checkpointed to the session's checkpoint folder to cut lineage
+    scratch_dir(requests.sparkSession, "allocation")
+    loans = distinct_loans(issues.select("issue_id", "user_id", "book_id", "return_date"))
+    pend = _pending(requests).select("request_id", "user_id", "book_id", "request_date")
+    u = users.select("user_id", "role", max_books(F.col("tier"), policy).alias("max_books"),
+                     F.lit(True).alias("_known"))
+    b = books.select("book_id", "available_copies", F.lit(True).alias("_book"))
+    pairs = open_pairs(loans).withColumn("_open_pair", F.lit(True))
+    base = (pend.join(u, "user_id", "left").join(open_loans_per_user(loans), "user_id", "left")
+            .join(b, "book_id", "left").join(pairs, ["user_id", "book_id"], "left")
+            .select("request_id", "user_id", "book_id", "request_date",
+                    F.col("_known").isNull().alias("_unknown"), F.coalesce(F.col("role") == "admin", F.lit(False))
+                    .alias("_admin"), F.col("_book").isNull().alias("_missing"),
+                    (F.col("max_books") - F.coalesce("open_loans", F.lit(0))).alias("_cap_u"),
+                    F.col("available_copies").alias("_cap_b"),
+                    F.col("_open_pair").isNotNull().alias("_open0")))
+    never = F.col("_unknown") | F.col("_admin") | F.col("_missing")
+    state = base.withColumn("status", F.when(never, F.lit(REFUSED)).otherwise(F.lit(UNDECIDED))).checkpoint()
+    while state.filter(F.col("status") == UNDECIDED).limit(1).count() > 0:
+        p = _with_priors(state)
+        left_u = F.col("_cap_u") - F.col("_gu")
+        left_b = F.col("_cap_b") - F.col("_gb")
+        refuse = (left_u <= 0) | (left_b <= 0) | F.col("_open0") | (F.col("_gp") > 0)
+        grant = (F.col("_uu") <= left_u) & (F.col("_ub") <= left_b) & (F.col("_up") == 1)
+        status = (F.when(F.col("status") != UNDECIDED, F.col("status"))
+                  .when(refuse, F.lit(REFUSED)).when(grant, F.lit(GRANTED)).otherwise(F.lit(UNDECIDED)))
+        state = p.select(*base.columns, status.alias("status")).checkpoint()
+    final = _with_priors(state.withColumn("status", F.col("status")))
+    reason = first_failure([
+        (F.col("_unknown"), "unknown_user"),
+        (F.col("_admin"), "admin"),
+        (F.col("_cap_u") - F.col("_gu") <= 0, "limit"),
+        (F.col("_missing") | (F.col("_cap_b") - F.col("_gb") <= 0), "unavailable"),
+        (F.col("_open0") | (F.col("_gp") > 0), "already_open"),
+    ])
+    granted = F.col("status") == GRANTED
+    return final.select("request_id", "user_id", "book_id", granted.alias("granted"),
+                        F.when(granted, F.lit(None).cast("string")).otherwise(reason).alias("reason"),
+                        "request_date")
+
+
+def allocate_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Grant pending borrow requests oldest first, each grant using a member slot and a book copy."""
+    t = Tables(spark, base)
+    return allocate_requests_df(t.book_requests, t.users, t.books, t.issues).drop("request_date")
+
+
+def apply_allocation(decisions: DataFrame, requests: DataFrame, books: DataFrame, issues: DataFrame,
+                     as_of: date = DEFAULT_AS_OF):
+    """The writes of an allocation run: new loans, request statuses and available copies.
+
+    New loans are issued on ``as_of`` with ids above the largest issue id, numbered
+    in queue order; granted requests become ``Approved``, refused ones stay pending
+    and decided requests are left unchanged.
+    """
+    grants = decisions.filter("granted")
+    top = issues.agg(F.coalesce(F.max("issue_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
+    numbered = rank_within(grants, [], [F.asc("request_date"), F.asc("request_id")], "_n",
+                           bucket=month_bucket("request_date"))
+    new_loans = (numbered.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
+                 .select((F.col("_max") + F.col("_n")).alias("issue_id"), "user_id", "book_id",
+                         F.lit(as_date(as_of)).alias("issue_date"), F.lit(None).cast("date").alias("return_date"),
+                         F.lit(0).alias("fine"), F.lit(False).alias("fine_paid")))
+    approved = grants.select("request_id", F.lit("Approved").alias("_s"))
+    new_requests = (requests.join(approved, "request_id", "left")
+                    .withColumn("status", F.coalesce("_s", "status")).drop("_s"))
+    taken = grants.groupBy("book_id").agg(F.count(F.lit(1)).alias("_taken"))
+    new_books = (books.join(taken, "book_id", "left")
+                 .withColumn("available_copies", (F.col("available_copies") - F.coalesce("_taken", F.lit(0))).cast("int"))
+                 .drop("_taken"))
+    return new_loans, new_requests, new_books
