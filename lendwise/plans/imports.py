@@ -138,7 +138,7 @@ def apply_lenient_import(decisions: DataFrame, books: DataFrame) -> DataFrame:
 IMPORT_CATALOG_SQL = """
 WITH u AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM catalog_uploads),
 f AS (SELECT file_name, line_no,
-        list_transform(CASE WHEN line = '' THEN [''] ELSE regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END,
+        list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                     THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) AS fields FROM u),
 h AS (SELECT file_name, len(fields) AS width,

@@ -13,14 +13,16 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# one comma followed by one field; the line is read with a comma put in front of it, so every
+# match consumes its separator and an empty first field is not skipped
+FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 LINE_SCHEMA = StructType([StructField("file_name", StringType(), False), StructField("line_no", IntegerType(), False),
                           StructField("line", StringType(), False)])
 
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line, as array<string> (an empty line is one empty field)."""
-    raw = F.when(line == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(line, F.lit(FIELD), 1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
