@@ -192,8 +192,10 @@ FROM users u LEFT JOIN t ON t.user_id = u.user_id
 
 def overdue_loans_df(issues: DataFrame, users: DataFrame, books: DataFrame,
                      as_of: date = DEFAULT_AS_OF, threshold: int = 14) -> DataFrame:
-    loans = distinct_loans(issues.select("issue_id", "user_id", "book_id", "issue_date", "return_date"))
-    open_long = (loans.filter(F.col("return_date").isNull())
+    # repeated loan rows are identical, so filtering before de-duplication is exact and reaches the scan
+    loans = distinct_loans(issues.filter(F.col("return_date").isNull())
+                           .select("issue_id", "user_id", "book_id", "issue_date", "return_date"))
+    open_long = (loans
                  .withColumn("days_held", F.datediff(F.lit(as_date(as_of)), F.col("issue_date")).cast("int"))
                  .filter(F.col("days_held") > threshold))
     rows = (open_long.join(users.select("user_id", "name"), "user_id")
@@ -221,9 +223,10 @@ FROM o JOIN users u ON u.user_id = o.user_id JOIN books b ON b.book_id = o.book_
 
 def overdue_reminders_df(issues: DataFrame, users: DataFrame, books: DataFrame,
                          as_of: date = DEFAULT_AS_OF, grace_days: int = 7, flat_rate: int = 5) -> DataFrame:
-    loans = distinct_loans(issues.select("issue_id", "user_id", "book_id", "issue_date", "return_date"))
     held = F.datediff(F.lit(as_date(as_of)), F.col("issue_date"))
-    due = loans.filter(F.col("return_date").isNull() & (held > grace_days)).withColumn(
+    loans = distinct_loans(issues.filter(F.col("return_date").isNull() & (held > grace_days))
+                           .select("issue_id", "user_id", "book_id", "issue_date", "return_date"))
+    due = loans.withColumn(
         "days_overdue", (held - grace_days).cast("int"))
     rows = (due.join(users.select("user_id", F.lower(strip("email")).alias("email")), "user_id")
             .join(books.select("book_id", "title"), "book_id", "left"))
@@ -285,7 +288,8 @@ def open_pairs(loans: DataFrame) -> DataFrame:
 def screen_loans_df(requests: DataFrame, users: DataFrame, books: DataFrame, issues: DataFrame,
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Judge every pending request alone against the snapshot; first failed check wins."""
-    loans = distinct_loans(issues.select("issue_id", "user_id", "book_id", "return_date"))
+    loans = distinct_loans(issues.filter(F.col("return_date").isNull())
+                           .select("issue_id", "user_id", "book_id", "return_date"))
     cand = _pending(requests).select("request_id", "user_id", "book_id")
     u = users.select("user_id", "role", max_books(F.col("tier"), policy).alias("max_books"),
                      F.lit(True).alias("_known"))
@@ -388,7 +392,8 @@ def allocate_requests_df(requests: DataFrame, users: DataFrame, books: DataFrame
     """
     # rounds are checkpointed to the session's checkpoint folder to cut lineage
     scratch_dir(requests.sparkSession, "allocation")
-    loans = distinct_loans(issues.select("issue_id", "user_id", "book_id", "return_date"))
+    loans = distinct_loans(issues.filter(F.col("return_date").isNull())
+                           .select("issue_id", "user_id", "book_id", "return_date"))
     pend = _pending(requests).select("request_id", "user_id", "book_id", "request_date")
     u = users.select("user_id", "role", max_books(F.col("tier"), policy).alias("max_books"),
                      F.lit(True).alias("_known"))

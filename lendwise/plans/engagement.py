@@ -350,8 +350,9 @@ FROM y
 
 
 def monthly_reading_df(users: DataFrame, issues: DataFrame, year: int = 2025) -> DataFrame:
-    loans = distinct_loans(issues.select("issue_id", "user_id", "return_date"))
-    returned = loans.filter(F.year("return_date") == year).withColumn("_m", F.month("return_date"))
+    in_year = (F.col("return_date") >= F.lit(date(year, 1, 1))) & (F.col("return_date") < F.lit(date(year + 1, 1, 1)))
+    loans = distinct_loans(issues.filter(in_year).select("issue_id", "user_id", "return_date"))
+    returned = loans.withColumn("_m", F.month("return_date"))
     counts = returned.groupBy("user_id").agg(
         *[F.count(F.when(F.col("_m") == m, 1)).alias(f"m{m}") for m in range(1, 13)])
     j = users.select("user_id").join(counts, "user_id", "left")
@@ -379,7 +380,8 @@ FROM c GROUP BY user_id
 
 def reader_leaderboard_df(users: DataFrame, issues: DataFrame, year: int = 2025, k: int = 50,
                           goal_books: int = DEFAULT_GOAL_BOOKS) -> DataFrame:
-    loans = distinct_loans(issues.select("issue_id", "user_id", "issue_date")).filter(F.year("issue_date") == year)
+    in_year = (F.col("issue_date") >= F.lit(date(year, 1, 1))) & (F.col("issue_date") < F.lit(date(year + 1, 1, 1)))
+    loans = distinct_loans(issues.filter(in_year).select("issue_id", "user_id", "issue_date"))
     per_user = loans.groupBy("user_id").agg(F.count(F.lit(1)).alias("books_read"))
     cands = (users.filter(F.col("is_public")).select("user_id", "name").join(per_user, "user_id", "left")
              .select("user_id", "name", F.coalesce("books_read", F.lit(0)).cast("long").alias("books_read"),
@@ -409,8 +411,9 @@ def member_dashboard_df(users: DataFrame, issues: DataFrame, reviews: DataFrame,
     as_of = as_date(as_of)
     totals = loan_totals_per_user(issues)
     levels = member_levels_df(users, issues, reviews, books, as_of).select("user_id", "xp", "level")
-    this_year = (distinct_loans(issues.select("issue_id", "user_id", "issue_date"))
-                 .filter(F.year("issue_date") == as_of.year)
+    in_year = ((F.col("issue_date") >= F.lit(date(as_of.year, 1, 1)))
+               & (F.col("issue_date") < F.lit(date(as_of.year + 1, 1, 1))))
+    this_year = (distinct_loans(issues.filter(in_year).select("issue_id", "user_id", "issue_date"))
                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("books_this_year")))
     j = (users.select("user_id").join(totals, "user_id", "left").join(levels, "user_id", "left")
          .join(this_year, "user_id", "left"))

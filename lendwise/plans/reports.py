@@ -88,9 +88,9 @@ SELECT
 
 
 def loans_per_book(issues: DataFrame, since: date | None = None) -> DataFrame:
-    loans = distinct_loans(issues.select("issue_id", "book_id", "issue_date"))
     if since is not None:
-        loans = loans.filter(F.col("issue_date") >= F.lit(as_date(since)))
+        issues = issues.filter(F.col("issue_date") >= F.lit(as_date(since)))
+    loans = distinct_loans(issues.select("issue_id", "book_id", "issue_date"))
     return loans.groupBy("book_id").agg(F.count(F.lit(1)).alias("issue_count"))
 
 
@@ -160,7 +160,7 @@ FROM m ORDER BY m DESC LIMIT 12
 
 def recent_borrowing_df(issues: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
     start = F.add_months(F.lit(as_date(as_of)), -months)
-    loans = distinct_loans(issues.select("issue_id", "issue_date")).filter(F.col("issue_date") >= start)
+    loans = distinct_loans(issues.filter(F.col("issue_date") >= start).select("issue_id", "issue_date"))
     per_month = loans.groupBy(F.trunc("issue_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("loans"))
     return top_k(per_month, [F.asc("month_start")], months + 1).select(
@@ -185,8 +185,8 @@ def daily_trend_df(issues: DataFrame, as_of: date = DEFAULT_AS_OF, days: int = 3
     spark = issues.sparkSession
     end = as_date(as_of)
     first = end - timedelta(days=days - 1)
-    loans = (distinct_loans(issues.select("issue_id", "issue_date"))
-             .filter((F.col("issue_date") >= F.lit(first)) & (F.col("issue_date") <= F.lit(end))))
+    loans = distinct_loans(issues.filter((F.col("issue_date") >= F.lit(first)) & (F.col("issue_date") <= F.lit(end)))
+                           .select("issue_id", "issue_date"))
     counts = loans.groupBy(F.col("issue_date").alias("day")).agg(F.count(F.lit(1)).alias("loans"))
     spine = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(end))).alias("day"))
     return (spine.join(counts, "day", "left")
