@@ -90,9 +90,8 @@ def search_catalog_df(books: DataFrame, q: str = "mar", author_id: int | None =
     matches = matches.select("book_id", "title", "author", "category")
     ranked = _rank_by_title(matches, "position")
     lo, hi = (page - 1) * per_page, page * per_page
-    page_rows = ranked.filter((F.col("position") > lo) & (F.col("position") <= hi)).withColumn("_one", F.lit(1))
-    total = matches.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
-    out = page_rows.join(F.broadcast(total), "_one")
+    page_rows = ranked.filter((F.col("position") > lo) & (F.col("position") <= hi))
+    out = page_rows.withColumn("total", matches.agg(F.count(F.lit(1))).scalar())
     pages = F.when(F.col("total") == 0, F.lit(1)).otherwise(F.ceil(F.col("total") / F.lit(per_page)))
     return out.select("position", "book_id", "title", "author", "category", "total",
                       pages.cast("int").alias("total_pages"))

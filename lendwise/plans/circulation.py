@@ -447,10 +447,10 @@ def apply_allocation(decisions: DataFrame, requests: DataFrame, books: DataFrame
     and decided requests are left unchanged.
     """
     grants = decisions.filter("granted")
-    top = issues.agg(F.coalesce(F.max("issue_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
+    top = issues.agg(F.coalesce(F.max("issue_id"), F.lit(0)).alias("_max")).scalar()
     numbered = rank_within(grants, [], [F.asc("request_date"), F.asc("request_id")], "_n",
                            bucket=month_bucket("request_date"))
-    new_loans = (numbered.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
+    new_loans = (numbered.withColumn("_max", top)
                  .select((F.col("_max") + F.col("_n")).alias("issue_id"), "user_id", "book_id",
                          F.lit(as_date(as_of)).alias("issue_date"), F.lit(None).cast("date").alias("return_date"),
                          F.lit(0).alias("fine"), F.lit(False).alias("fine_paid")))

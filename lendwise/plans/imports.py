@@ -73,14 +73,14 @@ def apply_import(decisions: DataFrame, books: DataFrame, authors: DataFrame):
     accepted = decisions.filter("accepted")
     unmatched = (accepted.filter("new_author").groupBy(F.lower("author").alias("_k"))
                  .agg(F.min_by("author", F.struct("file_name", "line_no")).alias("name")))
-    top_author = authors.agg(F.coalesce(F.max("author_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
+    top_author = authors.agg(F.coalesce(F.max("author_id"), F.lit(0)).alias("_max")).scalar()
     numbered = rank_within(unmatched, [], [F.asc("_k")], "_n", bucket=prefix_bucket(F.col("_k"), 2))
-    new_authors = (numbered.withColumn("_one", F.lit(1)).join(F.broadcast(top_author), "_one")
+    new_authors = (numbered.withColumn("_max", top_author)
                    .select((F.col("_max") + F.col("_n")).alias("author_id"), "name", "_k"))
-    top_book = books.agg(F.coalesce(F.max("book_id"), F.lit(0)).alias("_bmax")).withColumn("_one", F.lit(1))
+    top_book = books.agg(F.coalesce(F.max("book_id"), F.lit(0)).alias("_bmax")).scalar()
     rows = rank_within(accepted, [], [F.asc("file_name"), F.asc("line_no")], "_n",
                        bucket=prefix_bucket(F.col("file_name"), 24))
-    new_books = (rows.withColumn("_one", F.lit(1)).join(F.broadcast(top_book), "_one")
+    new_books = (rows.withColumn("_bmax", top_book)
                  .withColumn("_k", F.lower("author"))
                  .join(new_authors.select(F.col("author_id").alias("_new_id"), "_k"), "_k", "left")
                  .select((F.col("_bmax") + F.col("_n")).alias("book_id"), "title", "author", "category",
@@ -127,10 +127,10 @@ def import_catalog_lenient(spark: SparkSession, base: str) -> DataFrame:
 def apply_lenient_import(decisions: DataFrame, books: DataFrame) -> DataFrame:
     """New books of a lenient import, ids above the largest book id, available = total copies."""
     imported = decisions.filter(F.col("status") == "imported")
-    top = books.agg(F.coalesce(F.max("book_id"), F.lit(0)).alias("_bmax")).withColumn("_one", F.lit(1))
+    top = books.agg(F.coalesce(F.max("book_id"), F.lit(0)).alias("_bmax")).scalar()
     rows = rank_within(imported, [], [F.asc("file_name"), F.asc("line_no")], "_n",
                        bucket=prefix_bucket(F.col("file_name"), 24))
-    return (rows.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
+    return (rows.withColumn("_bmax", top)
             .select((F.col("_bmax") + F.col("_n")).alias("book_id"), "title", "author", "category",
                     F.col("copies").alias("total_copies"), F.col("copies").alias("available_copies")))
 

@@ -53,9 +53,9 @@ def apply_circulation_df(issues: DataFrame, books: DataFrame, users: DataFrame,
               .withColumn("fine", (F.greatest(F.lit(0), F.col("_kept") - F.coalesce("_days", F.lit(policy.default_tier[2])))
                                    * F.coalesce("_rate", F.lit(policy.default_rate))).cast("int")))
     issues_out = actions.filter(F.col("kind") == "issue")
-    top = issues.agg(F.coalesce(F.max("issue_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
+    top = issues.agg(F.coalesce(F.max("issue_id"), F.lit(0)).alias("_max")).scalar()
     numbered = rank_within(issues_out, [], [F.asc("action_id")], "_n", bucket=F.floor(F.col("action_id") / 100000))
-    new_loans = (numbered.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
+    new_loans = (numbered.withColumn("_max", top)
                  .select((F.col("_max") + F.col("_n")).alias("issue_id"), "user_id", "book_id", day.alias("issue_date"),
                          F.lit(None).cast("date").alias("return_date"), F.lit(0).alias("fine"),
                          F.lit(False).alias("fine_paid"), "action_id"))
@@ -134,10 +134,10 @@ def join_waitlist_df(books: DataFrame, attempts: DataFrame, reservations: DataFr
                             (F.col("_listed").isNotNull() | F.col("_first").isNull(), "already_listed")])
     decisions = j.select("attempt_id", "user_id", "book_id", "requested_at", reason.isNull().alias("admitted"),
                          reason.alias("reason"))
-    top = reservations.agg(F.coalesce(F.max("reservation_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
+    top = reservations.agg(F.coalesce(F.max("reservation_id"), F.lit(0)).alias("_max")).scalar()
     admitted = rank_within(decisions.filter("admitted"), [], [F.asc("requested_at"), F.asc("attempt_id")], "_n",
                            bucket=month_bucket("requested_at"))
-    new = (admitted.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
+    new = (admitted.withColumn("_max", top)
            .select((F.col("_max") + F.col("_n")).alias("reservation_id"), "user_id", "book_id",
                    F.col("requested_at").alias("reserved_at"), F.lit("active").alias("status")))
     return decisions, reservations.unionByName(new)

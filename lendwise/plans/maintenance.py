@@ -119,9 +119,9 @@ def resolve_authors_df(books: DataFrame, authors: DataFrame) -> DataFrame:
     known = authors.groupBy(norm_key("name").alias("_k")).agg(F.min("author_id").alias("_known"))
     j = named.join(known, "_k", "left")
     fresh = j.filter(F.col("_known").isNull()).select("_k").distinct()
-    top = authors.agg(F.coalesce(F.max("author_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
+    top = authors.agg(F.coalesce(F.max("author_id"), F.lit(0)).alias("_max")).scalar()
     numbered = rank_within(fresh, [], [F.asc("_k")], "_n", bucket=prefix_bucket(F.col("_k"), 2))
-    ids = (numbered.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
+    ids = (numbered.withColumn("_max", top)
            .select("_k", (F.col("_max") + F.col("_n")).alias("_new")))
     out = j.join(ids, "_k", "left")
     return out.select("book_id", F.coalesce("_known", "_new").alias("author_id"), F.col("_known").isNull().alias("is_new"))
@@ -218,13 +218,13 @@ def receive_purchases_df(suggestions: DataFrame, books: DataFrame, authors: Data
     known = authors.groupBy(norm_key("name").alias("_k")).agg(F.min("author_id").alias("_aid"))
     j = bought.withColumn("_k", norm_key("author")).join(known, "_k", "left")
     fresh = j.filter(F.col("_aid").isNull()).groupBy("_k").agg(F.min_by(strip("author"), "suggestion_id").alias("name"))
-    top_a = authors.agg(F.coalesce(F.max("author_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
+    top_a = authors.agg(F.coalesce(F.max("author_id"), F.lit(0)).alias("_max")).scalar()
     new_authors = (rank_within(fresh, [], [F.asc("_k")], "_n", bucket=prefix_bucket(F.col("_k"), 2))
-                   .withColumn("_one", F.lit(1)).join(F.broadcast(top_a), "_one")
+                   .withColumn("_max", top_a)
                    .select((F.col("_max") + F.col("_n")).alias("author_id"), "name", "_k"))
-    top_b = books.agg(F.coalesce(F.max("book_id"), F.lit(0)).alias("_bmax")).withColumn("_one", F.lit(1))
+    top_b = books.agg(F.coalesce(F.max("book_id"), F.lit(0)).alias("_bmax")).scalar()
     rows = rank_within(j, [], [F.asc("suggestion_id")], "_n", bucket=F.floor(F.col("suggestion_id") / 100000))
-    new_books = (rows.withColumn("_one", F.lit(1)).join(F.broadcast(top_b), "_one")
+    new_books = (rows.withColumn("_bmax", top_b)
                  .join(new_authors.select("_k", F.col("author_id").alias("_new")), "_k", "left")
                  .select((F.col("_bmax") + F.col("_n")).alias("book_id"), "title", strip("author").alias("author"),
                          F.coalesce(F.col("category") if "category" in suggestions.columns else F.lit(None),
@@ -343,9 +343,9 @@ def migrate_rooms_df(rooms: DataFrame, room_members: DataFrame, messages: DataFr
     room's name as participants; messages are re-keyed to their room's channel.
     Returns (new channels, new participants, re-keyed messages).
     """
-    top = channels.agg(F.coalesce(F.max("channel_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
+    top = channels.agg(F.coalesce(F.max("channel_id"), F.lit(0)).alias("_max")).scalar()
     numbered = rank_within(rooms, [], [F.asc("room_id")], "_n", bucket=F.floor(F.col("room_id") / 100000))
-    new_channels = (numbered.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one").select(
+    new_channels = (numbered.withColumn("_max", top).select(
         (F.col("_max") + F.col("_n")).alias("channel_id"), "room_id",
         F.lit(None).cast("long").alias("guild_id"), F.col("room_name").alias("name"), F.lit("text").alias("type"),
         (F.col("room_type") == "private").alias("is_private"), "created_by", "created_at"))

@@ -24,10 +24,6 @@ from lendwise.sources.tables import Tables
 _TRIM_LOWER = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
-
 # ---------------------------------------------------------------- dashboard
 
 
@@ -36,29 +32,31 @@ def library_kpis_df(books: DataFrame, users: DataFrame, issues: DataFrame,
     as_of = as_date(as_of)
     start, end = utc_micros(as_of - timedelta(days=30)), utc_micros(as_of)
     created = F.unix_micros("created_at")
-    book_kpis = books.agg(
-        F.count(F.lit(1)).alias("titles"),
-        F.count(F.when((created >= start) & (created < end), 1)).alias("books_added_30d"))
-    user_kpis = users.agg(F.count(F.lit(1)).alias("users"),
-                          F.count(F.when(F.col("role") == "member", 1)).alias("members"))
+    titles = books.agg(F.count(F.lit(1))).scalar()
+    added = books.agg(F.count(F.when((created >= start) & (created < end), 1))).scalar()
+    users_n = users.agg(F.count(F.lit(1))).scalar()
+    members = users.agg(F.count(F.when(F.col("role") == "member", 1))).scalar()
     loans = distinct_loans(issues)
     is_open = F.col("return_date").isNull()
     fine = F.col("fine").cast("long")
-    loan_kpis = loans.agg(
-        F.count(F.lit(1)).alias("loans"),
-        F.count(F.when(is_open, 1)).alias("open_loans"),
-        F.count(F.when(~is_open, 1)).alias("returned_loans"),
-        F.coalesce(F.sum(fine), F.lit(0)).alias("total_fines"),
-        F.count(F.when(is_open & (F.col("fine") > 0), 1)).alias("overdue_count"),
-        F.coalesce(F.sum(F.when(is_open & (F.col("fine") > 0), fine)), F.lit(0)).alias("pending_fines"),
-        F.coalesce(F.sum(F.when(~F.col("fine_paid"), fine)), F.lit(0)).alias("unpaid_fines"))
+    loan_figures = {
+        "loans": F.count(F.lit(1)),
+        "open_loans": F.count(F.when(is_open, 1)),
+        "returned_loans": F.count(F.when(~is_open, 1)),
+        "total_fines": F.coalesce(F.sum(fine), F.lit(0)),
+        "overdue_count": F.count(F.when(is_open & (F.col("fine") > 0), 1)),
+        "pending_fines": F.coalesce(F.sum(F.when(is_open & (F.col("fine") > 0), fine)), F.lit(0)),
+        "unpaid_fines": F.coalesce(F.sum(F.when(~F.col("fine_paid"), fine)), F.lit(0)),
+    }
     accrued = (assess_fines_df(issues, users, books, as_of).filter("is_open")
-               .agg(F.coalesce(F.sum("fine"), F.lit(0)).alias("accrued_fines")))
-    row = (_one_row(book_kpis).join(_one_row(user_kpis), "_one").join(_one_row(loan_kpis), "_one")
-           .join(_one_row(accrued), "_one"))
+               .agg(F.coalesce(F.sum("fine"), F.lit(0)))).scalar()
+    # one row of scalar subqueries; Spark merges those over the same table into one scan
+    figures = {"titles": titles, "users": users_n, "members": members,
+               **{k: loans.agg(v).scalar() for k, v in loan_figures.items()},
+               "books_added_30d": added, "accrued_fines": accrued}
     cols = ["titles", "users", "members", "loans", "open_loans", "returned_loans", "books_added_30d",
             "total_fines", "overdue_count", "pending_fines", "unpaid_fines", "accrued_fines"]
-    return row.select(*[F.col(c).cast("long").alias(c) for c in cols])
+    return books.sparkSession.range(1).select(*[figures[c].cast("long").alias(c) for c in cols])
 
 
 def library_kpis(spark: SparkSession, base: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -288,15 +286,14 @@ def weekly_digest_df(users: DataFrame, books: DataFrame, issues: DataFrame,
                      since: date | None = None, k: int = 5) -> DataFrame:
     top = most_issued_books_df(issues, books, k, since)
     top_list = top.agg(F.sort_array(F.collect_list(F.struct(
-        F.col("rank").cast("int").alias("rank"), "book_id", "title", "issue_count"))).alias("top_books"))
-    titles = books.agg(F.count(F.lit(1)).alias("titles"))
-    members = users.agg(F.count(F.when(F.col("role") == "member", 1)).alias("members"))
-    open_loans = (distinct_loans(issues.select("issue_id", "return_date"))
-                  .agg(F.count(F.when(F.col("return_date").isNull(), 1)).alias("open_loans")))
+        F.col("rank").cast("int").alias("rank"), "book_id", "title", "issue_count"))))
+    titles = books.agg(F.count(F.lit(1))).scalar()
+    members = users.agg(F.count(F.when(F.col("role") == "member", 1))).scalar()
+    open_loans = (distinct_loans(issues.filter(F.col("return_date").isNull()).select("issue_id"))
+                  .agg(F.count(F.lit(1)))).scalar()
     admins = users.filter(F.col("role") == "admin").select("user_id", F.lower(strip("email")).alias("email"))
-    figures = (_one_row(titles).join(_one_row(members), "_one").join(_one_row(open_loans), "_one")
-               .join(_one_row(top_list), "_one"))
-    out = _one_row(admins).join(F.broadcast(figures), "_one")
+    out = admins.select("user_id", "email", titles.alias("titles"), members.alias("members"),
+                        open_loans.alias("open_loans"), top_list.scalar().alias("top_books"))
     return out.select("user_id", "email", F.col("titles").cast("long").alias("titles"),
                       F.col("members").cast("long").alias("members"),
                       F.col("open_loans").cast("long").alias("open_loans"),

@@ -398,10 +398,10 @@ def apply_invitations_df(friend_requests: DataFrame, channels: DataFrame, dm_par
     existing = (dm_pairs_df(channels, dm_participants).filter(F.col("user_id") < F.col("partner_id"))
                 .select(F.col("user_id").alias("_lo"), F.col("partner_id").alias("_hi")).distinct())
     fresh = acc.join(existing, ["_lo", "_hi"], "left_anti")
-    top = channels.agg(F.coalesce(F.max("channel_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
+    top = channels.agg(F.coalesce(F.max("channel_id"), F.lit(0)).alias("_max")).scalar()
     numbered = rank_within(fresh, [], [F.asc("_lo"), F.asc("_hi")], "_n",
                            bucket=F.floor(F.col("_lo") / 1000))
-    with_ids = (numbered.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
+    with_ids = (numbered.withColumn("_max", top)
                 .withColumn("channel_id", F.col("_max") + F.col("_n")))
     rows = (with_ids.select("channel_id", F.explode(F.array("_lo", "_hi")).alias("user_id"))
             .withColumn("role", F.lit("member")).withColumn("source", F.lit("friend")))

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
-import pandas as pd
 import pytest
 
 from lendwise.session import build_session
@@ -47,57 +43,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(base: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in os.listdir(base):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(base, name)}')")
-    return con
-
-
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if hasattr(v, "asDict"):
-        return _norm_value(v.asDict(recursive=True))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        v = v.replace(tzinfo=None)
-    if hasattr(v, "tolist"):
-        return _norm_value(v.tolist())
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm_value(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
-    rel = con.execute(sql)
-    names = [d[0] for d in rel.description]
-    rows = rel.fetchall()
-    return names, sorted((tuple(_norm_value(x) for x in r) for r in rows), key=repr)
-
-
-def assert_matches_sql(df, base: str, sql: str):
-    con = duck(base)
-    names, expected = rows_of_duck(con, sql)
-    assert df.columns == names, (df.columns, names)
-    got = rows_of_spark(df)
-    assert len(got) == len(expected), (len(got), len(expected))
-    for g, e in zip(got, expected):
-        assert g == e, (g, e)

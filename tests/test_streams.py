@@ -8,7 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from conftest import rows_of_spark
+from oracle_support import rows_of_spark
 from lendwise.sources.tables import Tables
 from lendwise.streaming import chat
 
