@@ -212,12 +212,21 @@ def screen_friend_requests_df(attempts: DataFrame, friend_requests: DataFrame, u
     resolved = by_id.unionByName(named)
     targets = users.select(F.col("user_id").alias("receiver_id"), F.lit(True).alias("_known"), "allow_requests")
     j = resolved.join(targets, "receiver_id", "left")
-    hist = friend_requests.select(*pair_key("sender_id", "receiver_id"), _status().alias("_st"),
-                                  F.col("created_at").alias("_at"))
+    # one timeline per pair: earlier requests (history) and the attempts, attempts first at
+    # equal times so only strictly earlier requests count; running sums give what came before
+    hist = friend_requests.select(*pair_key("sender_id", "receiver_id"), F.col("created_at").alias("_at"),
+                                  (_status() == "accepted").cast("long").alias("_acc"),
+                                  (_status() == "pending").cast("long").alias("_pend"),
+                                  F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("attempt_id"))
     keyed = j.select("*", *pair_key("sender_id", "receiver_id"))
-    prior = (keyed.join(hist, ["_lo", "_hi"], "left").filter(F.col("_at").isNull() | (F.col("_at") < F.col("attempted_at")))
-             .groupBy("attempt_id").agg(F.max(F.col("_st") == "accepted").alias("_friends"),
-                                        F.max(F.col("_st") == "pending").alias("_pending")))
+    marks = keyed.select("_lo", "_hi", F.col("attempted_at").alias("_at"), F.lit(0).cast("long").alias("_acc"),
+                         F.lit(0).cast("long").alias("_pend"), F.lit(0).alias("_kind"), "attempt_id")
+    timeline = rank_within(hist.unionByName(marks), ["_lo", "_hi"],
+                           [F.asc("_at"), F.asc("_kind"), F.asc_nulls_last("attempt_id")], "_seq",
+                           bucket=month_bucket("_at"), running={"_acc_before": "_acc", "_pend_before": "_pend"})
+    prior = (timeline.filter(F.col("_kind") == 0)
+             .select("attempt_id", (F.col("_acc_before") > 0).alias("_friends"),
+                     (F.col("_pend_before") > 0).alias("_pending")))
     out = keyed.join(prior, "attempt_id", "left")
     reason = first_failure([
         (F.col("_known").isNull(), "unknown"),

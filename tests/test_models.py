@@ -181,3 +181,45 @@ def test_bucket_fold_on_random_bursts():
             t += rng.choice([0, 0, 10, 100, 399, 400, 401, 800, 1999, 2000, 5000])
             times.append(t)
         assert fold_burst(times) == reference_bucket(times)
+
+
+def test_friend_request_screening_matches_history_scan(spark, sf01):
+    from lendwise.plans import social
+    got = {r.attempt_id: r.decision for r in social.screen_friend_requests(spark, sf01).collect()}
+    fr = pq.read_table(os.path.join(sf01, "friend_requests.parquet")).to_pandas()
+    users = pq.read_table(os.path.join(sf01, "users.parquet")).to_pandas().set_index("user_id")
+    lo = fr[["sender_id", "receiver_id"]].min(axis=1)
+    hi = fr[["sender_id", "receiver_id"]].max(axis=1)
+    expected = {}
+    for i, r in enumerate(fr.itertuples()):
+        earlier = fr[(lo == lo.iloc[i]) & (hi == hi.iloc[i]) & (fr.created_at < r.created_at)]
+        status = earlier.status.str.strip().str.lower()
+        if r.receiver_id not in users.index:
+            expected[r.id] = "unknown"
+        elif not users.loc[r.receiver_id].allow_requests:
+            expected[r.id] = "not_accepting"
+        elif r.sender_id == r.receiver_id:
+            expected[r.id] = "self"
+        elif (status == "accepted").any():
+            expected[r.id] = "already_friends"
+        elif (status == "pending").any():
+            expected[r.id] = "already_pending"
+        else:
+            expected[r.id] = "recorded"
+    assert got == expected
+
+
+def test_csv_files_round_trip(spark, tmp_path):
+    from lendwise.plans.imports import import_catalog_lenient_df
+    from lendwise.sources.csv_lines import read_csv_lines
+    # made-up catalog rows for the test
+    rows = [["Title", "Author", "Category", "Total Copies"], ["A, first", "Writer One", "", "2"],
+            ["", "Writer Two", "Poetry", "1"], ['Say "hi"', "Writer Three", "Drama", " 7 "]]
+    path = tmp_path / "upload.csv"
+    with open(path, "w", newline="") as fh:
+        csv.writer(fh).writerows(rows)
+    lines = read_csv_lines(spark, [str(path)])
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4]
+    got = {r.line_no: (r.status, r.title, r.category, r.copies) for r in import_catalog_lenient_df(lines).collect()}
+    assert got == {2: ("imported", "A, first", None, 2), 3: ("skipped", None, "Poetry", None),
+                   4: ("imported", 'Say "hi"', "Drama", 7)}

@@ -60,3 +60,37 @@ def test_message_state_stream_equals_batch(spark, sf001):
     streamed = _run_in_two_sessions(spark, files, start, chat.MESSAGE_OUT, "message_id")
     batch = chat.message_state_df(Tables(spark, sf001).chat_events)
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+def test_presence_stream_equals_batch(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    from lendwise.streaming import feeds
+    t0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    # a made-up connection log: two sockets of user 1 (one closed), one of user 2
+    rows = [(t0, "connect", "s1", 1), (t0 + timedelta(seconds=5), "heartbeat", "s1", 1),
+            (t0, "connect", "s2", 1), (t0 + timedelta(seconds=9), "heartbeat", "s2", 1),
+            (t0 + timedelta(seconds=10), "disconnect", "s2", 1), (t0, "connect", "s3", 2),
+            (t0 + timedelta(seconds=3), "heartbeat", "s3", 2)]
+    log = spark.createDataFrame(rows, feeds.CONNECTION_SCHEMA)
+    inbox = tmp_path / "log"
+    for i, chunk in enumerate([rows[:3], rows[3:]]):
+        spark.createDataFrame(chunk, feeds.CONNECTION_SCHEMA).write.parquet(str(inbox / f"part{i}"))
+    flat = tmp_path / "flat"
+    spark.read.parquet(str(inbox / "part*")).write.parquet(str(flat))
+    q = feeds.start_presence_stream(spark, str(flat), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    assert rows_of_spark(feeds.read_presence(spark, str(tmp_path / "out"))) == rows_of_spark(feeds.presence_df(log))
+    assert {r.user_id: r.open_sockets for r in feeds.presence_df(log).collect()} == {1: 1, 2: 1}
+
+
+def test_loan_notice_stream_equals_batch(spark, sf001, tmp_path):
+    from lendwise.operators.loans import distinct_loans
+    from lendwise.streaming import feeds
+    t = Tables(spark, sf001)
+    q = feeds.start_loan_notice_stream(spark, os.path.join(sf001, "issues.parquet"), t.users, t.books,
+                                       str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    streamed = feeds.read_outbox(spark, str(tmp_path / "out"))
+    batch = feeds.loan_notices(distinct_loans(t.issues), t.users, t.books)
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
