@@ -10,9 +10,11 @@ from __future__ import annotations
 import sys
 import unicodedata
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from lendwise.operators.ranking import rank_within
+
 # one comma followed by one field; the line is read with a comma put in front of it, so every
 # match consumes its separator and an empty first field is not skipped
 FIELD = r',("(?:[^"]|"")*"|[^,]*)'
@@ -39,14 +41,17 @@ def parsed_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_csv_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Raw lines of uploaded CSV files as ``file_name, line_no, line``.
 
-    Lines are numbered per file from their byte offset order, which Spark's text
-    reader keeps within a file (one file is read by one task when not split).
+    A large file is read as several blocks by several tasks.  Lines are numbered
+    inside each (file, block) slice in read order, and a small table of per-block
+    line counts gives each block its offset, so no task has to hold a whole file
+    and the numbering does not depend on how blocks are packed into partitions.
     """
-    text = spark.read.text(paths).withColumn("file_name", F.col("_metadata.file_path"))
-    numbered = text.withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return numbered.select("file_name", F.row_number().over(w).cast("int").alias("line_no"),
-                           F.col("value").alias("line"))
+    text = (spark.read.text(paths)
+            .select(F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"))
+            .withColumn("_pos", F.monotonically_increasing_id()))
+    numbered = rank_within(text, ["file_name"], ["_block", "_pos"], rank_col="line_no", bucket=F.col("_block"))
+    return numbered.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def _decimal_digit_tables() -> tuple[str, str]:

@@ -223,3 +223,21 @@ def test_csv_files_round_trip(spark, tmp_path):
     got = {r.line_no: (r.status, r.title, r.category, r.copies) for r in import_catalog_lenient_df(lines).collect()}
     assert got == {2: ("imported", "A, first", None, 2), 3: ("skipped", None, "Poetry", None),
                    4: ("imported", 'Say "hi"', "Drama", 7)}
+
+
+def test_csv_lines_numbered_across_file_blocks(spark, tmp_path):
+    from lendwise.sources.csv_lines import read_csv_lines
+    big = [f"row {i},{'x' * (i % 37)}" for i in range(1, 2001)]
+    small = ["header", "", "only line"]
+    (tmp_path / "big.csv").write_text("\n".join(big) + "\n")
+    (tmp_path / "small.csv").write_text("\n".join(small) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_csv_lines(spark, [str(tmp_path / "big.csv"), str(tmp_path / "small.csv")])
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = {("big.csv", i): text for i, text in enumerate(big, 1)}
+    expected.update({("small.csv", i): text for i, text in enumerate(small, 1)})
+    assert got == expected
