@@ -241,3 +241,26 @@ def test_csv_lines_numbered_across_file_blocks(spark, tmp_path):
     expected = {("big.csv", i): text for i, text in enumerate(big, 1)}
     expected.update({("small.csv", i): text for i, text in enumerate(small, 1)})
     assert got == expected
+
+
+def test_previous_turns_match_a_sorted_scan(spark):
+    from lendwise.plans.recommend import previous_turns
+    rng = random.Random(7)
+    # made-up conversation turns for the test: one long conversation across many turn
+    # slices, short ones, a NULL turn and repeated rows
+    rows = [(1, t, rng.choice(["user", "assistant"]), f"m{t}") for t in range(0, 3000, 3)]
+    rows += [(2, 5, "user", "hi"), (2, 5, "user", "hi"), (2, None, "assistant", "first"), (2, 9, "user", "b")]
+    rows += [(3, 1, "user", "alone")]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    def order(x):
+        return x[0], x[1] is not None, x[1] or 0, x[2], x[3], x[4]
+
+    got = sorted(((r.conv_id, r.turn, r.role, r.text, tuple((h.role, h.text) for h in r.history))
+                  for r in previous_turns(df, 3).collect()), key=order)
+    expected = []
+    for conv in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == conv),
+                         key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2], r[3]))
+        for i, r in enumerate(ordered):
+            expected.append((*r, tuple((p[2], p[3]) for p in ordered[max(0, i - 3):i])))
+    assert got == sorted(expected, key=order)
