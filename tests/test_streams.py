@@ -94,3 +94,48 @@ def test_loan_notice_stream_equals_batch(spark, sf001, tmp_path):
     streamed = feeds.read_outbox(spark, str(tmp_path / "out"))
     batch = feeds.loan_notices(distinct_loans(t.issues), t.users, t.books)
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+def test_ingest_state_stays_bounded_over_an_endless_burst(spark, tmp_path):
+    import json
+    import random
+    from datetime import datetime, timedelta, timezone
+
+    from lendwise.sources.tables import SCHEMAS
+    rng = random.Random(3)
+    t0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    # made-up chat sends for the test: one sender posting every 100 ms for five minutes
+    # (never pausing long enough to refill), a second sender posting now and then, and
+    # arrivals shuffled within a few seconds of their send time
+    rows = []
+    for i in range(3000):
+        ts = t0 + timedelta(milliseconds=100 * i + rng.randrange(0, 60))
+        rows.append((i + 1, ts, ts + timedelta(milliseconds=rng.randrange(0, 4000)), "send", 7, 5, None,
+                     "" if i % 97 == 0 else f"m{i}", False, None, None))
+    for i in range(40):
+        ts = t0 + timedelta(seconds=7 * i)
+        rows.append((10_000 + i, ts, ts, "send", 8, 5, None, "hello", True, None, None))
+    rows.sort(key=lambda r: r[2])
+    events = spark.createDataFrame(rows, SCHEMAS["chat_events"])
+    users = spark.createDataFrame([(7, "member"), (8, "member")], "user_id long, role string")
+    files = []
+    for i in range(8):
+        part = tmp_path / f"chunk-{i}"
+        spark.createDataFrame(rows[i * 380:(i + 1) * 380], SCHEMAS["chat_events"]).coalesce(1).write.parquet(str(part))
+        files.append(next(p for p in part.iterdir() if p.name.endswith(".parquet")))
+    inbox, work = tmp_path / "inbox", tmp_path / "work"
+    inbox.mkdir()
+    for stage in (files[:4], files[4:]):
+        for i, path in enumerate(stage):
+            target = inbox / f"{files.index(path):03d}.parquet"
+            os.link(path, target)
+            os.utime(target, (1_700_000_000 + files.index(path), 1_700_000_000 + files.index(path)))
+        chat.start_ingest_stream(spark, str(inbox), users, str(work / "out"), str(work / "ckpt"),
+                                 lateness="10 seconds", max_files=1, shards=4).awaitTermination()
+    streamed = chat.latest_by_key(spark, str(work / "out"), "event_id", chat.STREAM_OUT)
+    assert rows_of_spark(streamed) == rows_of_spark(chat.ingest_decisions_df(events, users))
+    state = spark.read.format("statestore").load(str(work / "ckpt")).select("value.groupState.keys").collect()
+    kept = [len(entry["e"]) for r in state for entry in json.loads(r["keys"]).values()]
+    assert kept
+    # ten seconds of lateness at ten sends a second, plus the last micro-batch's events
+    assert max(kept, default=0) <= 600
