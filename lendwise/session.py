@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,3 +53,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the session's checkpoint folder.
+
+    Cuts a deep lineage that several later steps read, so it is neither recomputed
+    per reader nor replayed from the source after a lost executor.  The folder is
+    the one :func:`scratch_dir` uses.
+    """
+    sc = df.sparkSession.sparkContext
+    if not (sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()):
+        scratch_dir(df.sparkSession, "checkpoint")
+    return df.checkpoint()

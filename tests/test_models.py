@@ -264,3 +264,29 @@ def test_previous_turns_match_a_sorted_scan(spark):
         for i, r in enumerate(ordered):
             expected.append((*r, tuple((p[2], p[3]) for p in ordered[max(0, i - 3):i])))
     assert got == sorted(expected, key=order)
+
+
+def test_long_bursts_cut_into_pieces_match_one_scan(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from lendwise.streaming.chat import throttle_events
+    rng = random.Random(11)
+    t0 = datetime(2025, 5, 1, tzinfo=timezone.utc)
+    rows, eid = [], 0
+    # made-up send times for the test: senders who rarely pause two seconds, at rates
+    # above and below the refill rate, with equal times and a few long pauses
+    for key in range(6):
+        t = rng.randrange(0, 5000)
+        for _ in range(rng.randint(50, 700)):
+            t += rng.choice([0, 1, 50, 120, 250, 399, 400, 401, 450, 900, 1999] + ([2500] if key % 2 else []))
+            eid += 1
+            rows.append((eid, 10 + key % 2, 100 + key, t0 + timedelta(milliseconds=t)))
+    rng.shuffle(rows)
+    events = spark.createDataFrame(rows, "event_id long, channel_id long, user_id long, ts timestamp")
+    got = {r.event_id: r.allowed for r in throttle_events(events, piece_ms=3000).collect()}
+    expected = {}
+    for key in {(r[1], r[2]) for r in rows}:
+        mine = sorted((r[3], r[0]) for r in rows if (r[1], r[2]) == key)
+        times = [int((ts - t0) / timedelta(milliseconds=1)) for ts, _ in mine]
+        expected.update(zip((e for _, e in mine), reference_bucket(times)))
+    assert got == expected
