@@ -290,3 +290,31 @@ def test_long_bursts_cut_into_pieces_match_one_scan(spark):
         times = [int((ts - t0) / timedelta(milliseconds=1)) for ts, _ in mine]
         expected.update(zip((e for _, e in mine), reference_bucket(times)))
     assert got == expected
+
+
+def test_terms_in_texts_index_equals_broadcast_and_a_scan(spark):
+    from lendwise.operators.matching import terms_in_texts
+    # made-up texts and terms for the test: accents, an astral character, repeated and
+    # overlapping terms, a term longer than any text, an empty term and NULLs
+    texts = [(1, "science fiction and more"), (2, "la poésie 🙂 du fantasy"), (3, ""), (4, None),
+             (5, "aaaa"), (6, "x"), (7, "fantasyfantasy sci")]
+    terms = ["fantasy", "sci", "science fiction", "poésie", "🙂 du", "aa", "x", "", None, "fantasy",
+             "a much longer term than any text here", "ion a"]
+    t = spark.createDataFrame(texts, "id long, text string")
+    w = spark.createDataFrame([(x,) for x in terms], "term string")
+    indexed = {(r.id, r.term) for r in terms_in_texts(t, ["id"], "text", w, "term", broadcast_limit=0).collect()}
+    broadcast = {(r.id, r.term) for r in terms_in_texts(t, ["id"], "text", w, "term").collect()}
+    expected = {(i, x) for i, text in texts if text is not None for x in set(terms) if x is not None and x in text}
+    assert indexed == broadcast == expected
+
+
+def test_terms_in_texts_on_random_strings(spark):
+    from lendwise.operators.matching import terms_in_texts
+    rng = random.Random(9)
+    # made-up strings over a tiny alphabet so that terms occur often and overlap
+    texts = [(i, "".join(rng.choice("ab é") for _ in range(rng.randint(0, 30)))) for i in range(60)]
+    terms = sorted({"".join(rng.choice("ab é") for _ in range(rng.randint(1, 6))) for _ in range(40)})
+    t = spark.createDataFrame(texts, "id long, text string")
+    w = spark.createDataFrame([(x,) for x in terms], "term string")
+    got = {(r.id, r.term) for r in terms_in_texts(t, ["id"], "text", w, "term", broadcast_limit=0).collect()}
+    assert got == {(i, x) for i, text in texts for x in terms if x in text}
