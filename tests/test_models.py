@@ -283,13 +283,14 @@ def test_long_bursts_cut_into_pieces_match_one_scan(spark):
             rows.append((eid, 10 + key % 2, 100 + key, t0 + timedelta(milliseconds=t)))
     rng.shuffle(rows)
     events = spark.createDataFrame(rows, "event_id long, channel_id long, user_id long, ts timestamp")
-    got = {r.event_id: r.allowed for r in throttle_events(events, piece_ms=3000).collect()}
     expected = {}
     for key in {(r[1], r[2]) for r in rows}:
         mine = sorted((r[3], r[0]) for r in rows if (r[1], r[2]) == key)
         times = [int((ts - t0) / timedelta(milliseconds=1)) for ts, _ in mine]
         expected.update(zip((e for _, e in mine), reference_bucket(times)))
-    assert got == expected
+    for piece_ms in (3000, 60_000):
+        got = {r.event_id: r.allowed for r in throttle_events(events, piece_ms=piece_ms).collect()}
+        assert got == expected, piece_ms
 
 
 def test_terms_in_texts_index_equals_broadcast_and_a_scan(spark):
