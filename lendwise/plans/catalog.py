@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lendwise.functions.text import fold, literal_contains, norm_key, strip
@@ -191,18 +191,33 @@ SELECT series_id, COUNT(*) AS books FROM books WHERE series_id IS NOT NULL GROUP
 """
 
 
+ORDER_SLICE = 1024
+BOOK_SLICE = 65536
+
+
+def _order_slice() -> Column:
+    """Coarse slice of (series_order, book_id) in that order, unnumbered books first:
+    a range of series numbers, or for unnumbered books a range of book ids."""
+    return F.struct(F.floor(F.col("series_order") / ORDER_SLICE).alias("o"),
+                    F.when(F.col("series_order").isNull(), F.floor(F.col("book_id") / BOOK_SLICE)).alias("b"))
+
+
 def reading_order_df(books: DataFrame) -> DataFrame:
+    """Positions are numbered per author and per series by slices of the order, so a
+    prolific author or a long series is spread over many tasks."""
     by_author = rank_within(
         books.filter(F.col("author_id").isNotNull()).select(
             F.lit("author").alias("scope"), F.col("author_id").alias("scope_id"), "book_id", "series_id",
             "series_order"),
         ["scope", "scope_id"],
-        [F.asc_nulls_first("series_id"), F.asc_nulls_first("series_order"), F.asc("book_id")], "position")
+        [F.asc_nulls_first("series_id"), F.asc_nulls_first("series_order"), F.asc("book_id")], "position",
+        bucket=F.struct(F.col("series_id").alias("s"), _order_slice().alias("r")))
     by_series = rank_within(
         books.filter(F.col("series_id").isNotNull()).select(
             F.lit("series").alias("scope"), F.col("series_id").alias("scope_id"), "book_id", "series_id",
             "series_order"),
-        ["scope", "scope_id"], [F.asc_nulls_first("series_order"), F.asc("book_id")], "position")
+        ["scope", "scope_id"], [F.asc_nulls_first("series_order"), F.asc("book_id")], "position",
+        bucket=_order_slice())
     cols = ["scope", "scope_id", "position", "book_id", "series_order"]
     return by_author.select(*cols).unionByName(by_series.select(*cols))
 

@@ -243,3 +243,11 @@ def test_stock_adjustment(spark):
     assert {r.change_id: r.reason for r in rejects.collect()} == {3: "unknown_book"}
     _, rejects = maintenance.adjust_stock_df(books, changes.filter("change_id = 2"))
     assert [r.reason for r in rejects.collect()] == ["negative"]
+
+
+def test_reading_order_with_tiny_slices_matches_sql(spark, sf001, odd, monkeypatch):
+    from oracle_support import assert_matches_sql
+    monkeypatch.setattr(catalog, "ORDER_SLICE", 2)
+    monkeypatch.setattr(catalog, "BOOK_SLICE", 3)
+    for base in (sf001, odd):
+        assert_matches_sql(catalog.reading_order(spark, base), base, catalog.READING_ORDER_SQL)
