@@ -331,7 +331,8 @@ def guild_hierarchy_df(channels: DataFrame) -> DataFrame:
     w = Window.partitionBy("guild_id").orderBy(F.col("category_id").isNotNull(), "group_position", "category_id")
     groups = groups.withColumn("group_rank", F.row_number().over(w))
     chans = g.select("guild_id", "category_id", "channel_id", "name", "type", "position")
-    ranked = rank_within(chans, ["guild_id", "category_id"], [F.asc("position"), F.asc("channel_id")], "channel_rank")
+    ranked = rank_within(chans, ["guild_id", "category_id"], [F.asc("position"), F.asc("channel_id")], "channel_rank",
+                         bucket=F.floor(F.col("position") / 1024))
     return (ranked.join(groups, [ranked.guild_id.eqNullSafe(groups.guild_id), ranked.category_id.eqNullSafe(groups.category_id)])
             .select(ranked.guild_id, "group_rank", "group_name", ranked.category_id, "channel_rank", "channel_id",
                     "name", "type", "position"))

@@ -319,3 +319,42 @@ def test_terms_in_texts_on_random_strings(spark):
     w = spark.createDataFrame([(x,) for x in terms], "term string")
     got = {(r.id, r.term) for r in terms_in_texts(t, ["id"], "text", w, "term", broadcast_limit=0).collect()}
     assert got == {(i, x) for i, text in texts for x in terms if x in text}
+
+
+def test_rank_within_matches_a_sort_per_key(spark):
+    from pyspark.sql import functions as F
+
+    from lendwise.operators.ranking import rank_within
+    rng = random.Random(13)
+    # made-up rows for the test: one key holding most rows, a NULL key, NULL order values
+    rows = []
+    for i in range(1500):
+        k = 0 if i % 3 else rng.choice([1, 2, 3, None])
+        a = None if rng.random() < 0.1 else rng.randint(-40, 120)
+        rows.append((i, k, a, rng.randint(0, 9)))
+    df = spark.createDataFrame(rows, "id long, k long, a long, v long")
+
+    def expected(keyed, descending):
+        out = {}
+        groups = {}
+        for r in rows:
+            groups.setdefault(r[1] if keyed else "all", []).append(r)
+        for members in groups.values():
+            if descending:
+                ordered = sorted(members, key=lambda r: (r[2] is None, -(r[2] or 0), -r[0]))
+            else:
+                ordered = sorted(members, key=lambda r: (r[2] is not None, r[2] or 0, r[0]))
+            total = 0
+            for n, r in enumerate(ordered, 1):
+                total += r[3]
+                out[r[0]] = (n, total)
+        return out
+
+    slice_of_a = F.floor(F.col("a") / 10)
+    for keyed in (True, False):
+        keys = ["k"] if keyed else []
+        up = rank_within(df, keys, [F.asc("a"), F.asc("id")], "n", bucket=slice_of_a, running={"s": "v"})
+        assert {r.id: (r.n, r.s) for r in up.collect()} == expected(keyed, False)
+        down = rank_within(df, keys, [F.desc("a"), F.desc("id")], "n", bucket=slice_of_a, bucket_desc=True,
+                           running={"s": "v"})
+        assert {r.id: (r.n, r.s) for r in down.collect()} == expected(keyed, True)
