@@ -358,3 +358,18 @@ def test_rank_within_matches_a_sort_per_key(spark):
         down = rank_within(df, keys, [F.desc("a"), F.desc("id")], "n", bucket=slice_of_a, bucket_desc=True,
                            running={"s": "v"})
         assert {r.id: (r.n, r.s) for r in down.collect()} == expected(keyed, True)
+
+
+def test_bucket_fold_resumes_from_any_event():
+    from lendwise.streaming.bucket import fold_states
+    rng = random.Random(21)
+    for _ in range(200):
+        t, times = 0, []
+        for _ in range(rng.randint(1, 60)):
+            t += rng.choice([0, 0, 10, 100, 399, 400, 401, 800, 1999])
+            times.append(t)
+        whole = fold_states(times)
+        assert [a for a, _, _ in whole] == reference_bucket(times)
+        cut = rng.randrange(0, len(times))
+        start = None if cut == 0 else whole[cut - 1][1:]
+        assert fold_states(times[cut:], start) == whole[cut:]
