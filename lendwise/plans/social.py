@@ -8,7 +8,7 @@ a friendship meet in one equi-join instead of an OR join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendwise.functions.text import fold, literal_contains, norm_key, strip
 from lendwise.operators.ranking import month_bucket, rank_within, top_k
@@ -328,8 +328,9 @@ def guild_hierarchy_df(channels: DataFrame) -> DataFrame:
     groups = (g.groupBy("guild_id", "category_id").agg(F.min("position").alias("group_position"))
               .withColumn("group_name", F.when(F.col("category_id").isNull(), F.lit("Channels"))
                           .otherwise(F.format_string("Category %d", F.col("category_id")))))
-    w = Window.partitionBy("guild_id").orderBy(F.col("category_id").isNotNull(), "group_position", "category_id")
-    groups = groups.withColumn("group_rank", F.row_number().over(w))
+    grouped = F.col("category_id").isNotNull()
+    groups = rank_within(groups, ["guild_id"], [grouped, F.asc("group_position"), F.asc("category_id")], "group_rank",
+                         bucket=F.struct(grouped.alias("g"), F.floor(F.col("group_position") / 1024).alias("p")))
     chans = g.select("guild_id", "category_id", "channel_id", "name", "type", "position")
     ranked = rank_within(chans, ["guild_id", "category_id"], [F.asc("position"), F.asc("channel_id")], "channel_rank",
                          bucket=F.floor(F.col("position") / 1024))

@@ -251,3 +251,30 @@ def test_reading_order_with_tiny_slices_matches_sql(spark, sf001, odd, monkeypat
     monkeypatch.setattr(catalog, "BOOK_SLICE", 3)
     for base in (sf001, odd):
         assert_matches_sql(catalog.reading_order(spark, base), base, catalog.READING_ORDER_SQL)
+
+
+def test_guild_hierarchy_orders_groups_and_channels_like_a_sort(spark):
+    import random
+    rng = random.Random(4)
+    t0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    # made-up channels for the test: a large guild spanning many position ranges, a small
+    # one, uncategorised channels, tied positions and a channel without a guild
+    rows = []
+    for cid in range(1, 3001):
+        guild = 1 if cid % 7 else 2
+        category = rng.choice([None, 10, 11, 12, 13]) if guild == 1 else rng.choice([None, 20])
+        rows.append((cid, guild, category, f"c{cid}", "text", rng.randint(0, 5000), False, 1, t0))
+    rows.append((9999, None, None, "dm", "dm", 0, True, 1, t0))
+    got = {r.channel_id: (r.group_rank, r.channel_rank)
+           for r in social.guild_hierarchy_df(spark.createDataFrame(rows, SCHEMAS["channels"])).collect()}
+    expected = {}
+    for guild in (1, 2):
+        mine = [r for r in rows if r[1] == guild]
+        groups = {}
+        for r in mine:
+            groups.setdefault(r[2], []).append(r)
+        order = sorted(groups, key=lambda c: (c is not None, min(r[5] for r in groups[c]), c if c is not None else -1))
+        for g_rank, c in enumerate(order, 1):
+            for c_rank, r in enumerate(sorted(groups[c], key=lambda r: (r[5], r[0])), 1):
+                expected[r[0]] = (g_rank, c_rank)
+    assert got == expected
