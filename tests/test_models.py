@@ -373,3 +373,11 @@ def test_bucket_fold_resumes_from_any_event():
         cut = rng.randrange(0, len(times))
         start = None if cut == 0 else whole[cut - 1][1:]
         assert fold_states(times[cut:], start) == whole[cut:]
+
+
+def test_shard_count_grows_with_the_keys():
+    from lendwise.streaming.chat import DEFAULT_SHARDS, KEYS_PER_SHARD, shard_count
+    assert shard_count(0) == DEFAULT_SHARDS
+    assert shard_count(DEFAULT_SHARDS * KEYS_PER_SHARD) == DEFAULT_SHARDS
+    assert shard_count(DEFAULT_SHARDS * KEYS_PER_SHARD + 1) == DEFAULT_SHARDS + 1
+    assert shard_count(10 ** 10) * KEYS_PER_SHARD >= 10 ** 10
