@@ -24,6 +24,8 @@ from lendwise.session import checkpointed
 
 #: Largest number of sets and of shingles in a block of a family.
 SETS, SHINGLES = 1000, 1_000_000
+#: 64-bit words of the bitmap that tells which signatures several sets may share: 8 MB whatever the input.
+BITMAP = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -83,8 +85,19 @@ def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarr
     return np.concatenate(out)
 
 
-def described(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: size and hash of its shingle set, and its signatures."""
+def bitmap(shared: DataFrame) -> np.ndarray:
+    """A bit for every signature in ``shared``; others may have the same bit."""
+    words = shared.groupBy(F.shiftright("sign", 6).bitwiseAND(F.lit(BITMAP - 1)).alias("word")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(sign & 63 as int))")).alias("bits")).toArrow()
+    found = np.zeros(BITMAP, np.uint64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return found
+
+
+def described(documents: DataFrame, words: int, percent: int, likely: np.ndarray | None = None) -> DataFrame:
+    """Per document: size and hash of its shingle set, and its signatures, or those in the bitmap ``likely``."""
+    bits = None if likely is None else documents.sparkSession.sparkContext.broadcast(likely)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = size_bands(1 << 20, percent)
         for batch in buffers.slices(batches):
@@ -92,6 +105,8 @@ def described(documents: DataFrame, words: int, percent: int) -> DataFrame:
             if (most := max(map(len, sets))) > ends[-2]:
                 ends = size_bands(2 * most, percent)
             signs = [signatures(s, ends, percent) for s in sets]
+            if bits is not None:
+                signs = [s[bits.value[s >> np.uint64(6) & np.uint64(BITMAP - 1)] >> (s & np.uint64(63)) & np.uint64(1) > 0] for s in signs]
             at = np.cumsum([0, *map(len, signs)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([int(buffers.mix(s).sum().astype(np.int64)) for s in sets], pa.int64()),
@@ -151,9 +166,10 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     set throughout, so any number of copies adds no work.
     """
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = checkpointed(described(rows, words, percent))
+    signs = described(rows, words, percent).select("set", F.explode("signs").alias("sign"))
+    shared = checkpointed(signs.groupBy("sign").agg(F.min("set").alias("v"), F.max("set").alias("most")).where("v < most").select("sign", "v"))
+    sets = checkpointed(described(rows, words, percent, bitmap(shared)))
     signs = sets.select("set", F.explode("signs").alias("sign"))
-    shared = signs.groupBy("sign").agg(F.min("set").alias("v"), F.max("set").alias("most")).where("v < most").select("sign", "v")
     families = components(signs.join(shared, "sign").select(F.col("set").alias("u"), "v").distinct())
     firsts = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = checkpointed(families.select(F.col("node").alias("set"), F.col("root").alias("family")).join(firsts, "set"))
