@@ -65,8 +65,8 @@ def fit(documents: DataFrame, key: str = "doc_id", text: str = "text", sample: i
     words = F.filter(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_]+"), F.lit(0)), lambda w: ~w.rlike(r"^(AKIA[A-Z0-9]{16,}|[0-9a-f]{16,}|[0-9]+)$"))
     ordinary = rows.select(F.lit(False).alias("random"), F.explode(words).alias("token"))
     known = F.regexp_extract_all("text", F.lit(r"(AKIA[A-Z0-9]{16,}|[0-9a-f]{24,})"), F.lit(1))
-    drawn = F.sha2(F.coalesce("key", F.lit("")), 256)
-    random = rows.select(F.lit(True).alias("random"), F.explode(F.concat(known, F.array(drawn, F.base64(F.unhex(drawn))))).alias("token"))
+    drawn = F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.sha2(F.concat_ws(":", F.coalesce("key", F.lit("")), i), 256))
+    random = rows.select(F.lit(True).alias("random"), F.explode(F.concat(known, F.slice(drawn, 1, 2), F.transform(drawn, lambda x: F.base64(F.unhex(x))))).alias("token"))
     counts = {(r["random"], r["pair"]): r["count"] for r in transitions(ordinary.unionByName(random)).where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$")).collect()}
     chance = {}
     for random in (False, True):
