@@ -137,10 +137,10 @@ def test_best_scores_match_brute_force(spark, monkeypatch):
     assert sorted(tuple(r) for r in topk.search(vectors, vectors.vec_id % 10 == 0, 4).collect()) == want
 
 
-def test_secrets_have_exact_spans(spark):
+def test_secrets_have_exact_spans(spark, sf001):
     # All credentials here are made up for the test.
     texts = [*ODD, 'é token = "abcdef123456" x', "password=token:abcdef1 ok", "API_KEY: abc", "AKIA" + "A1" * 8 + " AKIAABC", "0a" * 12 + " " + "0a" * 11, "Zk3Qw9Xv7Lp2Rt8Ym4Nb6 plain"]
-    ratios = secrets.fit(table(spark, [*texts, *prose(40)]))
+    ratios = secrets.fit(spark.read.parquet(f"{sf001}/documents.parquet"))
     found = by_id(secrets.find(table(spark, texts), ratios))
     spans = [[(s["kind"], s["start"], s["end"]) for s in found[i]["secrets"]] for i in range(len(ODD), len(texts))]
     assert spans[:4] == [[("assign", 2, 23)], [], [], [("access", 0, 20)]]
