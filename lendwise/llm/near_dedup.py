@@ -166,10 +166,11 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     set throughout, so any number of copies adds no work.
     """
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signs = described(rows, words, percent).select("set", F.explode("signs").alias("sign"))
-    shared = checkpointed(signs.groupBy("sign").agg(F.min("set").alias("v"), F.max("set").alias("most")).where("v < most").select("sign", "v"))
-    sets = checkpointed(described(rows, words, percent, bitmap(shared)))
+    # Most signatures belong to one document; 48 of their bits are enough to leave these out.
+    seen = described(rows, words, percent).select(F.explode("signs").alias("sign")).select(F.col("sign").bitwiseAND(F.lit((1 << 48) - 1)).alias("sign"))
+    sets = checkpointed(described(rows, words, percent, bitmap(seen.groupBy("sign").count().where("count > 1"))))
     signs = sets.select("set", F.explode("signs").alias("sign"))
+    shared = signs.groupBy("sign").agg(F.min("set").alias("v"), F.max("set").alias("most")).where("v < most").select("sign", "v")
     families = components(signs.join(shared, "sign").select(F.col("set").alias("u"), "v").distinct())
     firsts = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = checkpointed(families.select(F.col("node").alias("set"), F.col("root").alias("family")).join(firsts, "set"))
