@@ -121,7 +121,7 @@ def title_autocomplete_df(books: DataFrame, keywords: Sequence[str] = ("ka", "É
                           k: int = 10) -> DataFrame:
     spark = books.sparkSession
     schema = StructType([StructField("keyword", StringType(), False)])
-    kw = (spark.createDataFrame([(w,) for w in keywords], schema)
+    kw = (spark.createDataFrame([(w,) for w in dict.fromkeys(keywords)], schema)
           .withColumn("_needle", fold(strip("keyword")))
           .filter(F.length(strip("keyword")) >= 2))
     titles = books.select("book_id", "title", F.coalesce("author", F.lit("Unknown")).alias("author"),

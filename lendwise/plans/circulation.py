@@ -19,6 +19,7 @@ from lendwise.operators.loans import distinct_loans
 from lendwise.operators.ranking import month_bucket, rank_within, top_k, top_k_per_key
 from lendwise.operators.reasons import first_failure
 from lendwise.session import scratch_dir
+from lendwise.sources.exports import path_exists
 from lendwise.sources.tables import Tables
 
 # ---------------------------------------------------------------- policy and fines
@@ -261,11 +262,9 @@ def write_reminder_outbox(reminders: DataFrame, outbox_path: str, as_of: date =
         "issue_id", "user_id", "email", F.lit(as_date(as_of)).alias("as_of"),
         F.format_string("Reminder: '%s' is %d days overdue; %d owed.", F.coalesce("title", F.lit("a book")),
                         "days_overdue", "amount_due").alias("message"))
-    try:
+    if path_exists(spark, outbox_path):
         existing = spark.read.parquet(outbox_path).select("issue_id", "as_of")
         notices = notices.join(existing, ["issue_id", "as_of"], "left_anti")
-    except Exception:
-        pass
     notices.write.mode("append").partitionBy("as_of").parquet(outbox_path)
     return notices
 

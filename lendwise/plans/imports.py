@@ -32,7 +32,7 @@ def import_catalog_df(uploads: DataFrame, authors: DataFrame) -> DataFrame:
     j = data.join(headers, "file_name", "left")
     vals = {n: strip(_field(F.col("fields"), F.col(f"_{n}"))) for n in REQUIRED}
     copies_ok = vals["copies"].rlike(r"^[0-9]+(\.0+)?$")
-    whole = F.regexp_extract(vals["copies"], r"^([0-9]+)", 1).try_cast("long")
+    whole = F.regexp_extract(vals["copies"], r"^([0-9]+)", 1).try_cast("int")
     bad_header = F.lit(False)
     for n in REQUIRED:
         bad_header = bad_header | F.coalesce(F.col(f"_{n}") == 0, F.lit(True))
@@ -46,7 +46,7 @@ def import_catalog_df(uploads: DataFrame, authors: DataFrame) -> DataFrame:
     lines = j.select("file_name", "line_no", reason.alias("reason"),
                      vals["title"].alias("_title"), vals["author"].alias("_author"),
                      F.when(F.length(vals["category"]) > 0, vals["category"]).alias("_category"),
-                     whole.cast("int").alias("_copies"))
+                     whole.alias("_copies"))
     known = authors.groupBy(F.lower(strip("name")).alias("_k")).agg(F.min("author_id").alias("_aid"))
     lines = lines.withColumn("_k", F.lower(F.col("_author"))).join(known, "_k", "left")
     ok = F.col("reason").isNull()

@@ -191,21 +191,23 @@ def plan_ledger_df(users: DataFrame, changes: DataFrame, keep_payments: int = 20
 
 
 def process_returns_df(issues: DataFrame, users: DataFrame, books: DataFrame, reviews: DataFrame,
-                       returns: DataFrame, as_of: date = DEFAULT_AS_OF, reservations: DataFrame | None = None):
+                       returns: DataFrame, as_of: date = DEFAULT_AS_OF, reservations: DataFrame | None = None,
+                       held: DataFrame | None = None):
     """Nightly return run over ``returns`` (action_id, user_id, book_id) on ``as_of``.
 
     Prices and closes each returned loan, restores stock, awards return XP (50, or
-    10 with a fine), lists the threshold badges newly reached, and queues notices:
+    10 with a fine), lists the threshold badges reached that the member does not hold yet
+    (``held``: user_id, rule_type, rule_value), and queues notices:
     one to the member per return and one to the head of the book's waitlist.
     Returns (per-return report, notices, new issues, new books).
     """
     actions = returns.withColumn("kind", F.lit("return"))
     decisions, new_issues, new_books, _ = apply_circulation_df(issues, books, users, actions, as_of)
     done = decisions.filter("applied")
-    before = award_rule_badges_df(users, issues, reviews, books, as_of)
-    after = award_rule_badges_df(users, new_issues, reviews, books, as_of)
-    fresh = (after.join(before, ["user_id", "rule_type", "rule_value"], "left_anti")
-             .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rule_type", "rule_value"))).alias("new_badges")))
+    reached = award_rule_badges_df(users, new_issues, reviews, books, as_of)
+    if held is not None:
+        reached = reached.join(held, ["user_id", "rule_type", "rule_value"], "left_anti")
+    fresh = (reached.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rule_type", "rule_value"))).alias("new_badges")))
     report = (done.select("action_id", "issue_id", "user_id", "book_id", "fine",
                           F.when(F.col("fine") == 0, RETURN_XP).otherwise(RETURN_FINED_XP).alias("xp"))
               .join(fresh, "user_id", "left"))

@@ -18,6 +18,7 @@ from lendwise.functions.text import norm_key, strip
 from lendwise.operators.loans import distinct_loans
 from lendwise.operators.ranking import prefix_bucket, rank_within, top_k_per_key
 from lendwise.operators.reasons import first_failure
+from lendwise.sources.exports import path_exists
 from lendwise.sources.tables import Tables
 
 EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
@@ -82,8 +83,12 @@ def audit_constraints(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_audit(violations: DataFrame, folder: str, as_of: date = DEFAULT_AS_OF) -> None:
-    """Append the violations as the audit of ``as_of`` (a dated partition of the audit table)."""
-    violations.withColumn("audit_date", F.lit(as_date(as_of))).write.mode("append").partitionBy("audit_date").parquet(folder)
+    """Append the violations as the audit of ``as_of``, a dated partition; a rerun adds only new ones."""
+    rows = violations.withColumn("audit_date", F.lit(as_date(as_of)))
+    if path_exists(rows.sparkSession, folder):
+        known = rows.sparkSession.read.parquet(folder).select("table_name", "row_key", "rule", "audit_date")
+        rows = rows.join(known, ["table_name", "row_key", "rule", "audit_date"], "left_anti")
+    rows.write.mode("append").partitionBy("audit_date").parquet(folder)
 
 
 AUDIT_CONSTRAINTS_SQL = """
@@ -186,22 +191,23 @@ def adjust_stock_df(books: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
 
     Changes apply in ``change_id`` order per book.  Rejected (unknown book, or a
     negative available count) changes are returned with a reason and leave the book
-    as it was; the last accepted total wins.
+    as it was; the last accepted total wins and earlier ones are superseded.  Copies on
+    loan are total minus available, which no change alters, so each is judged alone.
     """
-    last = (changes.groupBy("book_id").agg(F.max_by(F.struct("change_id", "new_total"), "change_id").alias("_c"))
-            .select("book_id", "_c.change_id", "_c.new_total"))
-    j = last.join(books.select("book_id", "total_copies", "available_copies", F.lit(True).alias("_known")),
+    j = changes.select("change_id", "book_id", "new_total").join(books.select("book_id", "total_copies", "available_copies", F.lit(True).alias("_known")),
                   "book_id", "left")
     new_available = F.col("available_copies") + F.col("new_total") - F.col("total_copies")
     reason = first_failure([(F.col("_known").isNull(), "unknown_book"),
                             ((new_available < 0) | (F.col("new_total") < 0), "negative")])
     judged = j.withColumn("reason", reason).withColumn("new_available", new_available.cast("int"))
-    ok = judged.filter(F.col("reason").isNull()).select("book_id", F.col("new_total").cast("int").alias("_t"),
-                                                        F.col("new_available").alias("_a"))
+    accepted = judged.filter(F.col("reason").isNull())
+    ok = (accepted.groupBy("book_id").agg(F.max_by(F.struct("change_id", "new_total", "new_available"), "change_id").alias("_c"))
+          .select("book_id", F.col("_c.change_id").alias("_last"), F.col("_c.new_total").cast("int").alias("_t"),
+                  F.col("_c.new_available").alias("_a")))
     snapshot = (books.join(ok, "book_id", "left")
                 .withColumn("total_copies", F.coalesce("_t", "total_copies"))
                 .withColumn("available_copies", F.coalesce("_a", "available_copies")).select(*books.columns))
-    earlier = changes.join(last.select("change_id"), "change_id", "left_anti").select(
+    earlier = accepted.join(ok, "book_id").filter(F.col("change_id") < F.col("_last")).select(
         "change_id", "book_id", "new_total", F.lit("superseded").alias("reason"))
     rejects = judged.filter(F.col("reason").isNotNull()).select("change_id", "book_id", "new_total", "reason")
     return snapshot, rejects.unionByName(earlier)
@@ -339,8 +345,8 @@ def migrate_rooms_df(rooms: DataFrame, room_members: DataFrame, messages: DataFr
     """Move legacy rooms into channels.
 
     Every room becomes a channel (private rooms outside any guild) with an id above
-    the largest channel id, in room order; members join the newest channel of their
-    room's name as participants; messages are re-keyed to their room's channel.
+    the largest channel id, in room order; members join their room's channel as
+    participants; messages are re-keyed to their room's channel.
     Returns (new channels, new participants, re-keyed messages).
     """
     top = channels.agg(F.coalesce(F.max("channel_id"), F.lit(0)).alias("_max")).scalar()
@@ -349,11 +355,8 @@ def migrate_rooms_df(rooms: DataFrame, room_members: DataFrame, messages: DataFr
         (F.col("_max") + F.col("_n")).alias("channel_id"), "room_id",
         F.lit(None).cast("long").alias("guild_id"), F.col("room_name").alias("name"), F.lit("text").alias("type"),
         (F.col("room_type") == "private").alias("is_private"), "created_by", "created_at"))
-    newest = (new_channels.groupBy("name").agg(F.max_by("channel_id", F.struct("created_at", "channel_id"))
-                                               .alias("_target")))
-    by_room = new_channels.select("room_id", "name").join(newest, "name")
-    participants = (room_members.join(by_room, "room_id")
-                    .select(F.col("_target").alias("channel_id"), "user_id", "role").distinct())
+    participants = (room_members.join(new_channels.select("room_id", "channel_id"), "room_id")
+                    .select("channel_id", "user_id", "role").distinct())
     rekeyed = (messages.join(new_channels.select("room_id", "channel_id"), "room_id")
                .drop("room_id"))
     return new_channels.drop("room_id"), participants, rekeyed

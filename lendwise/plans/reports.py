@@ -18,7 +18,7 @@ from lendwise.operators.loans import distinct_loans
 from lendwise.operators.ranking import top_k
 from lendwise.plans.circulation import _FINES_CTE, assess_fines_df
 from lendwise.session import scratch_dir
-from lendwise.sources.exports import write_csv_dataset, write_small_csv
+from lendwise.sources.exports import path_exists, write_csv_dataset, write_small_csv
 from lendwise.sources.tables import Tables
 
 _TRIM_LOWER = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
@@ -158,10 +158,12 @@ FROM m ORDER BY m DESC LIMIT 12
 
 def recent_borrowing_df(issues: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
     start = F.add_months(F.lit(as_date(as_of)), -months)
-    loans = distinct_loans(issues.filter(F.col("issue_date") >= start).select("issue_id", "issue_date"))
+    loans = distinct_loans(issues.filter(F.col("issue_date").between(start, F.lit(as_date(as_of))))
+                           .select("issue_id", "issue_date"))
     per_month = loans.groupBy(F.trunc("issue_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("loans"))
-    return top_k(per_month, [F.asc("month_start")], months + 1).select(
+    # at most months + 1 rows are left to rank
+    return per_month.withColumn("rank", F.row_number().over(Window.orderBy("month_start"))).select(
         "rank", "month_start", F.date_format("month_start", "MMM yyyy").alias("label"), "loans")
 
 
@@ -325,10 +327,8 @@ def write_digest_outbox(digest: DataFrame, outbox_path: str, as_of: date = DEFAU
     """Append one digest notice per admin, keyed by (user_id, as_of); a rerun adds nothing."""
     spark = digest.sparkSession
     rows = digest.withColumn("as_of", F.lit(as_date(as_of)))
-    try:
+    if path_exists(spark, outbox_path):
         rows = rows.join(spark.read.parquet(outbox_path).select("user_id", "as_of"), ["user_id", "as_of"], "left_anti")
-    except Exception:
-        pass
     rows.write.mode("append").partitionBy("as_of").parquet(outbox_path)
     return rows
 

@@ -141,7 +141,8 @@ def search_users_df(users: DataFrame, q: str = "#1000000005", k: int = 10) -> Da
     if digits and all("0" <= ch <= "9" for ch in digits):
         value = int(digits)
         target = value - PUBLIC_ID_OFFSET if value >= PUBLIC_ID_OFFSET else value
-        id_match = F.col("user_id") == F.lit(target)
+        if target < 1 << 63:
+            id_match = F.col("user_id") == F.lit(target)
     needle = fold(F.lit(query))
     text_match = (F.coalesce(literal_contains(fold(F.col("name")), needle), F.lit(False))
                   | F.coalesce(literal_contains(fold(F.col("role")), needle), F.lit(False)))

@@ -17,7 +17,8 @@ from lendwise.operators.ranking import rank_within
 
 # one comma followed by one field; the line is read with a comma put in front of it, so every
 # match consumes its separator and an empty first field is not skipped
-FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# (possessive repeats keep the matcher's stack flat however long a field is)
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 LINE_SCHEMA = StructType([StructField("file_name", StringType(), False), StructField("line_no", IntegerType(), False),
                           StructField("line", StringType(), False)])
 

@@ -13,6 +13,11 @@ def _jvm_fs(spark, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark, path: str) -> bool:
+    fs, hpath, _ = _jvm_fs(spark, path)
+    return fs.exists(hpath)
+
+
 def csv_options(header: bool = True) -> dict:
     # RFC 4180 style: double-quote quoting, a quote inside a field is doubled, NULL is empty
     return {"header": str(header).lower(), "quote": '"', "escape": '"', "nullValue": "",
@@ -23,7 +28,8 @@ def write_small_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write a small, bounded report (a top-k list) as exactly one named CSV file.
 
     The rows are written by one task into a fresh sub-folder made here, the single
-    part file is renamed to ``folder/file_name`` and that sub-folder is removed.
+    part file is renamed to ``folder/file_name``, in place of an earlier report of
+    that name, and that sub-folder is removed.
     Only for bounded results: large tables go through :func:`write_csv_dataset`.
     """
     spark = df.sparkSession
@@ -33,7 +39,11 @@ def write_small_csv(df: DataFrame, folder: str, file_name: str) -> str:
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
     if parts:
-        fs.rename(parts[0], target)
+        rename = jvm.org.apache.hadoop.fs.Options.Rename
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+        files.rename(parts[0], target, options)
     fs.delete(staging_path, True)
     return str(target)
 
