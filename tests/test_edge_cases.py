@@ -163,7 +163,7 @@ def test_cold_start_keeps_out_of_stock_at_zero(spark):
 def test_vibes_match_substrings(spark):
     convs = spark.createDataFrame([(1, 0, "user", "I feel unhappy today")], SCHEMAS["conversations"])
     books = frame(spark, "books", [book(1, "Romance"), book(2, "Science")])
-    got = recommend.match_vibes_df(convs, books).collect()
+    got = recommend.match_vibes_df(convs, books, lexicon={"Romance": ["happy"]}).collect()
     assert [r.book_id for r in got] == [1] and got[0].matched
 
 
@@ -171,7 +171,7 @@ def test_moods_need_whole_words(spark):
     convs = spark.createDataFrame([(1, 0, "user", "that was funny"), (2, 0, "user", "I am happy")],
                                   SCHEMAS["conversations"])
     books = frame(spark, "books", [book(1, "Comedy"), book(2, "Science")])
-    got = recommend.match_moods_df(convs, books).collect()
+    got = recommend.match_moods_df(convs, books, lexicon={"comedy": ["fun", "happy"]}).collect()
     by_conv = {}
     for r in got:
         by_conv.setdefault(r.conv_id, []).append(r)
