@@ -1,8 +1,8 @@
 """Near-duplicate documents: an exact Jaccard join of word-shingle sets.
 
 Sets are compared only with sets of similar size.  For each size band the shingle
-domain is cut into partitions, two levels deep, and every partition of a set gives a
-signature.  There are more partitions than shingles in which two linked sets of the
+domain is cut into partitions, two levels deep, and partitions of a set give its
+signatures.  There are more of them than shingles in which two linked sets of the
 band can differ, so at least one signature is the same.  Sets that share signatures
 form families; within a family all sets are compared exactly, in blocks of bounded
 size that give out a spanning forest of the links instead of all pairs.
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from lendwise.session import checkpointed
 
 #: Largest number of sets and of shingles in a block of a family.
 SETS, SHINGLES = 1000, 1_000_000
-#: 64-bit words of the bitmap that tells which signatures several sets may share: 8 MB whatever the input.
-BITMAP = 1 << 20
+#: Signatures that a task gathers before it passes them on; 16 bytes each.
+HELD = 1 << 22
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -59,9 +60,11 @@ def size_bands(most: int, percent: int) -> np.ndarray:
 def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one set for its own band and the next.
 
-    An empty partition is equal in many unrelated sets, so it gives a signature only if
-    the set has more of them than the partitions added for this purpose: among more
-    equal partitions than that, one is not empty.
+    A set gives the signatures of its first partitions that are not empty, one more than
+    the shingles in which it can differ from any linked set of the band.  Of two linked
+    sets, the one that stops at an earlier partition has an equal, non-empty partition up
+    to there, and the other one gives its signature too.  A set with too few non-empty
+    partitions gives all of them and the empty ones.
     """
     if not len(shingles):
         return np.zeros(0, np.uint64)
@@ -72,47 +75,111 @@ def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarr
         if apart == 0:
             out.append(buffers.mix(spread.sum(keepdims=True) + np.uint64(own)))
             continue
-        spare = 3 + apart // 10
-        outer = -(-(apart + 1 + spare) // 2)
+        partner = min(int(ends[own]), len(shingles) * 100 // percent)
+        needed = (100 - percent) * (len(shingles) + partner) // (100 + percent) + 1
+        outer = -(-(apart + 4 + apart // 10) // 2)
         part = (spread >> np.uint64(32)) % np.uint64(outer) * np.uint64(2) + (spread & np.uint64(1))
         order = np.argsort(part, kind="stable")
         found, start = np.unique(part[order], return_index=True)
         sums = np.add.reduceat(spread[order], start)
-        if 2 * outer - len(found) > spare:
+        if len(found) < needed:
             empty = np.setdiff1d(np.arange(2 * outer, dtype=np.uint64), found)
             found, sums = np.r_[found, empty], np.r_[sums, np.zeros(len(empty), np.uint64)]
+        else:
+            found, sums = found[:needed], sums[:needed]
         out.append(buffers.mix(sums + buffers.mix(found * np.uint64(1 << 20) + np.uint64(own + 1))))
     return np.concatenate(out)
 
 
-def bitmap(shared: DataFrame) -> np.ndarray:
-    """A bit for every signature in ``shared``; others may have the same bit."""
-    words = shared.groupBy(F.shiftright("sign", 6).bitwiseAND(F.lit(BITMAP - 1)).alias("word")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(sign & 63 as int))")).alias("bits")).toArrow()
-    found = np.zeros(BITMAP, np.uint64)
-    found[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return found
+def described(documents: DataFrame, words: int) -> DataFrame:
+    """Per document the size and a hash of its shingle set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in buffers.slices(batches):
+            sets = shingle_sets(*buffers.texts(batch), words)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([int(buffers.mix(s).sum().astype(np.int64)) for s in sets], pa.int64())], names=["doc_id", "n_shingles", "set"])
+
+    return documents.mapInArrow(run, "doc_id long, n_shingles long, set long")
+
+
+def planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, then all second ones and so on: what they have in common compresses away."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(packed: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for p in packed])
 
 
-def described(documents: DataFrame, words: int, percent: int, likely: np.ndarray | None = None) -> DataFrame:
-    """Per document: size and hash of its shingle set, and its signatures, or those in the bitmap ``likely``."""
-    bits = None if likely is None else documents.sparkSession.sparkContext.broadcast(likely)
+def with_first(signs: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each signature once with one document that has it, and links ``u, v`` from its other documents to that one."""
+    order = np.argsort(signs, kind="stable")
+    signs, ids = signs[order], ids[order]
+    new = np.r_[True, signs[1:] != signs[:-1]]
+    first = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+    u, v = ids[ids != first], first[ids != first]
+    order = np.lexsort((v, u))
+    u, v = u[order], v[order]
+    fresh = np.r_[True, (u[1:] != u[:-1]) | (v[1:] != v[:-1])][:len(u)]
+    return signs[new], ids[new], u[fresh], v[fresh]
+
+
+def candidates(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``u, v`` that connect all documents with a common signature.
+
+    A task joins the documents that it reads itself, so of each signature it passes on a
+    single one however many documents have it.  Signatures travel in packed rows, one
+    for each bucket of the signature's value.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(512, size >> 26)
+
+    def rows(a: np.ndarray, b: np.ndarray, bucket: np.ndarray, linked: bool) -> pa.RecordBatch:
+        order = np.argsort(bucket, kind="stable")
+        a, b, bucket = a[order], b[order], bucket[order]
+        cut = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][:len(bucket)])
+        ends = np.r_[cut[1:], len(bucket)]
+        return pa.RecordBatch.from_arrays([
+            pa.array(bucket[cut].astype(np.int64)), pa.array([linked] * len(cut), pa.bool_()),
+            pa.array([planes(a[i:j]) for i, j in zip(cut, ends)], pa.binary()),
+            pa.array([planes(b[i:j]) for i, j in zip(cut, ends)], pa.binary())], names=["bucket", "linked", "a", "b"])
+
+    def packed(signs: list[np.ndarray], ids: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        sign, first, u, v = with_first(np.concatenate(signs), np.concatenate(ids))
+        # The bucket tells the value's remainder; 48 more bits tell signatures in it apart.
+        yield rows((sign >> np.uint64(16)).view(np.int64), first, sign % np.uint64(buckets), False)
+        yield rows(u, v, buffers.mix(u.view(np.uint64)) % np.uint64(buckets), True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = size_bands(1 << 20, percent)
+        ends, signs, ids, held = size_bands(1 << 20, percent), [], [], 0
         for batch in buffers.slices(batches):
             sets = shingle_sets(*buffers.texts(batch), words)
             if (most := max(map(len, sets))) > ends[-2]:
                 ends = size_bands(2 * most, percent)
-            signs = [signatures(s, ends, percent) for s in sets]
-            if bits is not None:
-                signs = [s[bits.value[s >> np.uint64(6) & np.uint64(BITMAP - 1)] >> (s & np.uint64(63)) & np.uint64(1) > 0] for s in signs]
-            at = np.cumsum([0, *map(len, signs)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([int(buffers.mix(s).sum().astype(np.int64)) for s in sets], pa.int64()),
-                pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(signs).view(np.int64)))], names=["doc_id", "n_shingles", "set", "signs"])
+            found = [signatures(s, ends, percent) for s in sets]
+            signs += found
+            ids.append(np.repeat(batch.column(0).to_numpy(), [len(s) for s in found]))
+            held += len(ids[-1])
+            if held >= HELD:
+                yield from packed(signs, ids)
+                signs, ids, held = [], [], 0
+        if held:
+            yield from packed(signs, ids)
+
+    def links(table: pa.Table) -> pa.Table:
+        u, v = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for linked in (True, False):
+            part = table.filter(pc.equal(table["linked"], linked))
+            if part.num_rows:
+                a, b = from_planes(part["a"].to_pylist()), from_planes(part["b"].to_pylist())
+                if not linked:
+                    _, _, a, b = with_first(a, b)
+                u.append(a)
+                v.append(b)
+        return pa.table({"u": np.concatenate(u), "v": np.concatenate(v)})
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, set long, signs array<long>")
+    return documents.mapInArrow(run, "bucket long, linked boolean, a binary, b binary").groupBy("bucket").applyInArrow(links, "u long, v long")
 
 
 def forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -166,15 +233,13 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     set throughout, so any number of copies adds no work.
     """
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    # Most signatures belong to one document; 48 of their bits are enough to leave these out.
-    seen = described(rows, words, percent).select(F.explode("signs").alias("sign")).select(F.col("sign").bitwiseAND(F.lit((1 << 48) - 1)).alias("sign"))
-    sets = checkpointed(described(rows, words, percent, bitmap(seen.groupBy("sign").count().where("count > 1"))))
-    signs = sets.select("set", F.explode("signs").alias("sign"))
-    shared = signs.groupBy("sign").agg(F.min("set").alias("v"), F.max("set").alias("most")).where("v < most").select("sign", "v")
-    families = components(signs.join(shared, "sign").select(F.col("set").alias("u"), "v").distinct())
+    sets = checkpointed(described(rows, words))
     firsts = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    members = checkpointed(families.select(F.col("node").alias("set"), F.col("root").alias("family")).join(firsts, "set"))
-    blocks = members.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / SETS), F.ceil(F.sum("n") / SHINGLES)).cast("int").alias("blocks"))
+    families = components(candidates(rows, words, percent))
+    members = checkpointed(families.join(sets, F.col("node") == F.col("doc_id")).groupBy("set")
+                           .agg(F.min("root").alias("family")).join(firsts, "set"))
+    blocks = members.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / SETS), F.ceil(F.sum("n") / SHINGLES)).cast("int").alias("blocks"),
+                                           F.count("*").alias("sets")).where("sets > 1").drop("sets")
     placed = members.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("doc_id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
@@ -190,7 +255,7 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     named = firsts.join(roots, F.col("doc_id") == F.col("node")).select("set", "root")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     first = firsts.select("set", F.col("doc_id").alias("first"))
-    return sets.drop("signs").join(first, "set", "left").join(named, "set", "left") \
+    return sets.join(first, "set", "left").join(named, "set", "left") \
         .select(F.col("doc_id").alias(key), "n_shingles", F.coalesce(own, "root", "first").alias("component_id"))
 
 

@@ -72,6 +72,21 @@ def test_near_duplicates_match_all_pairs(spark, words, percent, monkeypatch):
     assert [(found[i]["n_shingles"], found[i]["component_id"]) for i in range(len(texts))] == [(len(s), r) for s, r in zip(sets, root, strict=True)]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_signature(percent):
+    draw = np.random.default_rng(3)
+    ends = near_dedup.size_bands(2000, percent)
+    for _ in range(1500):
+        size = int(draw.integers(1, 400))
+        one = draw.integers(0, 1 << 63, size).astype(np.uint64)
+        apart = int((100 - percent) * 2 * size // (100 + percent))        # as different as linked sets of this size can be
+        lost = int(draw.integers(0, apart + 1))
+        other = np.r_[one[lost:], draw.integers(0, 1 << 63, apart - lost).astype(np.uint64)]
+        common = size - lost
+        if common and 100 * common >= percent * (size + len(other) - common):
+            assert np.intersect1d(near_dedup.signatures(one, ends, percent), near_dedup.signatures(other, ends, percent)).size
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], "u long, v long")
     assert {r["node"]: r["root"] for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
