@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 
 from oracle_support import rows_of_spark
-from lendwise.sources.tables import Tables
+from lendwise.sources.tables import SCHEMAS, Tables
 from lendwise.streaming import chat
 
 
@@ -139,3 +140,31 @@ def test_ingest_state_stays_bounded_over_an_endless_burst(spark, tmp_path):
     assert kept
     # ten seconds of lateness at ten sends a second, plus the last micro-batch's events
     assert max(kept, default=0) <= 600
+
+
+def test_events_within_one_millisecond_keep_their_order(spark, tmp_path):
+    # Chat events made up for the test: later events have smaller ids.
+    start = datetime(2025, 1, 1, tzinfo=UTC)
+
+    def event(event_id, micros, kind, message_id=None, content="hello"):
+        at = start + timedelta(microseconds=micros)
+        return (event_id, at, at, kind, 7, 2, message_id, content, False, None, None)
+
+    rows = [event(16 - i, 100 * i, "send") for i in range(6)]
+    rows += [event(30, 2000, "edit", 16, "first"), event(29, 2100, "edit", 16, "second")]
+    events = spark.createDataFrame(rows, SCHEMAS["chat_events"])
+    users = spark.createDataFrame([(7, "member", "N")], "user_id long, role string, name string")
+    events.write.parquet(str(tmp_path / "in"))
+    assert [r["event_id"] for r in chat.throttle_df(events).where("not allowed").collect()] == [11]
+    chat.start_ingest_stream(spark, str(tmp_path / "in"), users, str(tmp_path / "a"), str(tmp_path / "b")).awaitTermination()
+    decided = chat.latest_by_key(spark, str(tmp_path / "a"), "event_id", chat.STREAM_OUT)
+    assert [r["event_id"] for r in decided.where("not accepted").collect()] == [11]
+    chat.start_message_state_stream(spark, str(tmp_path / "in"), str(tmp_path / "c"), str(tmp_path / "d")).awaitTermination()
+    streamed = chat.latest_by_key(spark, str(tmp_path / "c"), "message_id", chat.MESSAGE_OUT)
+    for state in (streamed, chat.message_state_df(events)):
+        assert [r["content"] for r in state.where("message_id = 16").collect()] == ["second"]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert {r["message_id"] for r in chat.channel_history_df(events, users).collect()} == {12, 13, 14, 15, 16}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
