@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from lendwise.functions.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy, as_date, daily_rate, loan_days
 from lendwise.functions.text import norm_key
@@ -27,23 +27,23 @@ def apply_circulation_df(issues: DataFrame, books: DataFrame, users: DataFrame,
                          policy: Policy = DEFAULT_POLICY):
     """Apply ``actions`` (action_id, kind 'issue'|'return', user_id, book_id) on ``as_of``.
 
-    An issue adds an open loan (ids above the largest issue id), takes a copy and
-    removes the member's active reservation of the book; a return needs an open
-    loan of the pair (the oldest one is closed), sets the return date and the fine
+    Actions count in the order of their ids.  An issue needs a copy on the shelf, adds an
+    open loan (ids above the largest issue id), takes the copy and removes the member's
+    active reservation of the book; a return needs an open loan of the pair (the oldest
+    one not yet returned is closed), sets the return date and the fine
     under the member's tier and the book's category rate, and restores a copy.
     Returns (decisions, new issues, new books, new reservations or None).
     """
     day = F.lit(as_date(as_of))
     loans = distinct_loans(issues)
     open_loans = loans.filter(F.col("return_date").isNull())
-    oldest_open = top_k_per_key(open_loans, ["user_id", "book_id"], [F.asc("issue_date"), F.asc("issue_id")], 1,
-                                "_o").drop("_o")
-    rets = actions.filter(F.col("kind") == "return")
-    first_ret = top_k_per_key(rets, ["user_id", "book_id"], [F.asc("action_id")], 1, "_r")
-    rets = rets.join(first_ret.select("action_id", F.lit(True).alias("_first")), "action_id", "left")
-    rets = rets.join(oldest_open.select("user_id", "book_id", "issue_id", "issue_date"), ["user_id", "book_id"], "left")
-    ret_reason = first_failure([(F.col("issue_id").isNull(), "no_open_loan"),
-                                (F.col("_first").isNull(), "repeated_return")])
+    pair = Window.partitionBy("user_id", "book_id")
+    nth_open = open_loans.select("user_id", "book_id", "issue_id", "issue_date",
+                                 F.row_number().over(pair.orderBy("issue_date", "issue_id")).alias("_nth"))
+    rets = actions.filter(F.col("kind") == "return").withColumn("_nth", F.row_number().over(pair.orderBy("action_id")))
+    rets = rets.join(nth_open, ["user_id", "book_id", "_nth"], "left")
+    ret_reason = first_failure([(F.col("issue_id").isNull() & (F.col("_nth") == 1), "no_open_loan"),
+                                (F.col("issue_id").isNull(), "repeated_return")])
     rets = rets.withColumn("reason", ret_reason)
     ok_rets = rets.filter(F.col("reason").isNull())
     tiers = users.select("user_id", loan_days(F.col("tier"), policy).alias("_days"))
@@ -52,7 +52,19 @@ def apply_circulation_df(issues: DataFrame, books: DataFrame, users: DataFrame,
               .withColumn("_kept", F.datediff(day, F.col("issue_date")))
               .withColumn("fine", (F.greatest(F.lit(0), F.col("_kept") - F.coalesce("_days", F.lit(policy.default_tier[2])))
                                    * F.coalesce("_rate", F.lit(policy.default_rate))).cast("int")))
-    issues_out = actions.filter(F.col("kind") == "issue")
+    # Stock after every action if none were refused; an issue finds no copy when this falls to a new low below zero,
+    # as each such low before it was an issue that took nothing.
+    steps = (actions.filter(F.col("kind") == "issue").select("action_id", "kind", "user_id", "book_id", F.lit(-1).alias("_step"))
+             .unionByName(ok_rets.select("action_id", "kind", "user_id", "book_id", F.lit(1).alias("_step")))
+             .join(books.select("book_id", F.greatest("available_copies", F.lit(0)).alias("_copies")), "book_id", "left"))
+    by_book = Window.partitionBy("book_id").orderBy("action_id")
+    stocked = (steps.withColumn("_left", F.coalesce("_copies", F.lit(0)) + F.sum("_step").over(by_book))
+               .withColumn("_low", F.least(F.lit(0), F.min("_left").over(by_book.rowsBetween(Window.unboundedPreceding, -1))))
+               .filter(F.col("kind") == "issue").withColumn("_refused", F.col("_left") < F.col("_low")))
+    issues_out = stocked.filter(~F.col("_refused")).select("action_id", "user_id", "book_id")
+    refused = stocked.filter("_refused").select(
+        "action_id", "kind", "user_id", "book_id", F.lit(None).cast("long").alias("issue_id"), F.lit(False).alias("applied"),
+        F.lit("no_copies").alias("reason"), F.lit(None).cast("int").alias("fine"))
     top = issues.agg(F.coalesce(F.max("issue_id"), F.lit(0)).alias("_max")).scalar()
     numbered = rank_within(issues_out, [], [F.asc("action_id")], "_n", bucket=F.floor(F.col("action_id") / 100000))
     new_loans = (numbered.withColumn("_max", top)
@@ -85,7 +97,8 @@ def apply_circulation_df(issues: DataFrame, books: DataFrame, users: DataFrame,
                                           F.col("reason").isNull().alias("applied"), "reason",
                                           F.lit(None).cast("int").alias("fine")).join(
                      priced.select("action_id", F.col("fine").alias("_f")), "action_id", "left")
-                     .withColumn("fine", F.col("_f")).drop("_f")))
+                     .withColumn("fine", F.col("_f")).drop("_f"))
+                 .unionByName(refused))
     return decisions, new_issues, new_books, new_res
 
 # ---------------------------------------------------------------- fine payments

@@ -89,3 +89,20 @@ def test_a_return_awards_reached_badges_not_yet_held(spark, sf001):
     fresh = lending.process_returns_df(t.issues, t.users, t.books, t.reviews, returns)[0].first()["new_badges"]
     held = spark.createDataFrame([(loan["user_id"], *b) for b in fresh], "user_id long, rule_type string, rule_value int")
     assert fresh and not lending.process_returns_df(t.issues, t.users, t.books, t.reviews, returns, held=held)[0].first()["new_badges"]
+
+
+def test_every_return_closes_its_own_loan_and_stock_never_falls_below_zero(spark):
+    from lendwise.sources.tables import SCHEMAS
+
+    day = date(2025, 6, 1)
+    issues = spark.createDataFrame([(1, 7, 1, day, None, 0, False), (2, 7, 1, day, None, 0, False)], SCHEMAS["issues"])
+    books = spark.createDataFrame([(1, "Fiction", 0), (2, "Fiction", 1)], "book_id long, category string, available_copies int")
+    users = spark.createDataFrame([(7, "Gold"), (8, None)], "user_id long, tier string")
+    steps = [("issue", 8, 1), ("return", 7, 1), ("issue", 8, 1), ("return", 7, 1), ("return", 7, 1), ("return", 8, 2), ("issue", 8, 2), ("issue", 7, 2)]
+    actions = spark.createDataFrame([(i, *s) for i, s in enumerate(steps)], "action_id long, kind string, user_id long, book_id long")
+    decisions, loans, stock, _ = lending.apply_circulation_df(issues, books, users, actions)
+    found = {r["action_id"]: (r["issue_id"], r["reason"]) for r in decisions.collect()}
+    assert found == {0: (None, "no_copies"), 1: (1, None), 2: (3, None), 3: (2, None), 4: (None, "repeated_return"),
+                     5: (None, "no_open_loan"), 6: (4, None), 7: (None, "no_copies")}
+    assert {r["issue_id"] for r in loans.where("return_date is null").collect()} == {3, 4}
+    assert {r["book_id"]: r["available_copies"] for r in stock.collect()} == {1: 1, 2: 0}
