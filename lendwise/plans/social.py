@@ -251,9 +251,19 @@ def screen_friend_requests(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- directory, roster, guilds
 
 
+def guild_members_df(channels: DataFrame, dm_participants: DataFrame) -> DataFrame:
+    """``guild_id, user_id``: everyone taking part in or creating a channel of the guild."""
+    ch = channels.filter(F.col("guild_id").isNotNull())
+    return (dm_participants.select("channel_id", "user_id").join(ch.select("channel_id", "guild_id"), "channel_id")
+            .select("guild_id", "user_id")
+            .unionByName(ch.filter(F.col("created_by").isNotNull()).select("guild_id", F.col("created_by").alias("user_id")))
+            .distinct())
+
+
 def conversation_directory_df(channels: DataFrame, dm_participants: DataFrame, users: DataFrame) -> DataFrame:
     """Per member: ``personal`` DMs (with the partner), ``group`` channels (private groups
-    they take part in and channels they created in a guild) and the ``public`` section.
+    they take part in, the open channels of their guilds, and private guild channels that
+    they take part in or created) and the ``public`` section.
 
     Public channels (open, outside guilds, not DMs) are the same for every member, so
     they are listed once with a NULL ``user_id`` instead of once per member.
@@ -266,15 +276,15 @@ def conversation_directory_df(channels: DataFrame, dm_participants: DataFrame, u
                 .join(ch.select("channel_id"), "channel_id")
                 .select("user_id", F.lit("personal").alias("section"), "channel_id",
                         F.coalesce("title", F.lit("Direct message")).alias("title")))
-    private_groups = (parts.join(ch.filter(~is_dm & F.col("is_private") & F.col("guild_id").isNull()), "channel_id")
-                      .select("user_id", F.lit("group").alias("section"), "channel_id", F.col("name").alias("title")))
-    own_guild = (ch.filter(F.col("guild_id").isNotNull() & F.col("created_by").isNotNull())
-                 .select(F.col("created_by").alias("user_id"), F.lit("group").alias("section"), "channel_id",
-                         F.col("name").alias("title")))
+    guild = F.col("guild_id").isNotNull()
+    group = [F.col("user_id"), F.lit("group").alias("section"), F.col("channel_id"), F.col("name").alias("title")]
+    private_groups = parts.join(ch.filter(~is_dm & F.col("is_private")), "channel_id").select(*group)
+    open_guild = guild_members_df(channels, dm_participants).join(ch.filter(guild & ~F.col("is_private")), "guild_id").select(*group)
+    own_guild = ch.filter(guild & F.col("created_by").isNotNull()).withColumn("user_id", F.col("created_by")).select(*group)
     public = (ch.filter(~is_dm & ~F.col("is_private") & F.col("guild_id").isNull())
               .select(F.lit(None).cast("long").alias("user_id"), F.lit("public").alias("section"), "channel_id",
                       F.col("name").alias("title")))
-    rows = personal.unionByName(private_groups).unionByName(own_guild).unionByName(public).distinct()
+    rows = personal.unionByName(private_groups).unionByName(open_guild).unionByName(own_guild).unionByName(public).distinct()
     return rows.withColumn("public_id", F.col("channel_id") + F.lit(PUBLIC_ID_OFFSET))
 
 
@@ -298,11 +308,9 @@ def channel_roster_df(channels: DataFrame, dm_participants: DataFrame, users: Da
                 .join(ch.filter(F.col("channel_id") == GLOBAL_CHANNEL).select("channel_id"), "channel_id", "left_semi"))
     own = (ch.filter((F.col("channel_id") != GLOBAL_CHANNEL) & (F.col("is_private") | F.col("guild_id").isNull()))
            .select("channel_id").join(parts.select("channel_id", "user_id"), "channel_id"))
-    guild_members = (parts.join(ch.filter(F.col("guild_id").isNotNull()), "channel_id").select("guild_id", "user_id")
-                     .unionByName(ch.filter(F.col("guild_id").isNotNull() & F.col("created_by").isNotNull())
-                                  .select("guild_id", F.col("created_by").alias("user_id"))).distinct())
     in_guild = (ch.filter((F.col("channel_id") != GLOBAL_CHANNEL) & ~F.col("is_private") & F.col("guild_id").isNotNull())
-                .select("channel_id", "guild_id").join(guild_members, "guild_id").select("channel_id", "user_id"))
+                .select("channel_id", "guild_id").join(guild_members_df(channels, dm_participants), "guild_id")
+                .select("channel_id", "user_id"))
     members = everyone.unionByName(own).unionByName(in_guild).distinct()
     j = (members.join(parts, ["channel_id", "user_id"], "left")
          .join(users.select("user_id", "name", F.col("role").alias("site_role")), "user_id", "left")

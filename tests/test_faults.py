@@ -106,3 +106,20 @@ def test_every_return_closes_its_own_loan_and_stock_never_falls_below_zero(spark
                      5: (None, "no_open_loan"), 6: (4, None), 7: (None, "no_copies")}
     assert {r["issue_id"] for r in loans.where("return_date is null").collect()} == {3, 4}
     assert {r["book_id"]: r["available_copies"] for r in stock.collect()} == {1: 1, 2: 0}
+
+
+def test_members_see_the_channels_of_their_guilds(spark):
+    from lendwise.sources.tables import SCHEMAS
+
+    def channel(channel_id, guild_id, private, created_by):
+        return (channel_id, guild_id, None, f"c{channel_id}", "text", 0, private, created_by, None)
+
+    channels = spark.createDataFrame([channel(2, 5, False, 1), channel(3, 5, True, 1), channel(4, 5, True, 1), channel(6, 9, False, 3),
+                                      channel(7, None, False, 3)], SCHEMAS["channels"])
+    parts = spark.createDataFrame([(3, 2, "member"), (3, 2, "member")], SCHEMAS["dm_participants"])
+    users = spark.createDataFrame([(i, f"u{i}", "member") for i in (1, 2, 3)], "user_id long, name string, role string")
+    rows = social.conversation_directory_df(channels, parts, users).collect()
+    assert sorted((r["user_id"] or 0, r["section"], r["channel_id"]) for r in rows) == [
+        (0, "public", 7), (1, "group", 2), (1, "group", 3), (1, "group", 4), (2, "group", 2), (2, "group", 3), (3, "group", 6)]
+    roster = {(r["channel_id"], r["user_id"]) for r in social.channel_roster_df(channels, parts, users).collect()}
+    assert {(2, 1), (2, 2), (3, 2), (6, 3)} == roster
