@@ -208,14 +208,13 @@ class _Encoder:
     def _learn(self, pieces: list) -> None:
         plain = [p for p in pieces if p and type(p) is str and p.isprintable()]
         other = [p for p in pieces if not p or type(p) is tuple or not p.isprintable()]
-        words = self.BULK.findall(self.joined(plain)) if plain else []
-        if plain:
-            words.append(END)
+        # None ends a piece: unlike END, it can't be a word of a piece that isn't printable.
+        words = [*(None if w == END else w for w in self.BULK.findall(self.joined(plain))), None] if plain else []
         for piece in other:
-            words += [END] if type(piece) is tuple else [*self.split(piece), END]
-        index = {END: 0}
+            words += [None] if type(piece) is tuple else [*self.split(piece), None]
+        index = {None: 0}
         at = np.fromiter((index.setdefault(w, len(index)) for w in words), np.int64, len(words))
-        flat, starts, counts = self.merges.words([b"" if w == END else w.encode() for w in index])
+        flat, starts, counts = self.merges.words([b"" if w is None else w.encode() for w in index])
         own = counts[at]
         ends = np.cumsum(own)
         data = flat[np.repeat(starts[at] - ends + own, own) + np.arange(own.sum())].tobytes()

@@ -110,7 +110,9 @@ def test_repeated_windows_are_removed(spark, crowd, monkeypatch):
 def test_token_ids_equal_the_library(spark):
     from tokenizers import Tokenizer
 
-    texts = [*ODD, "ab" * 700 + "hello" * 90, "!" * 500, *prose(20)]
+    # Made-up texts with the control character that also stands between pieces.
+    marked = ["a\x01b", "\x01", "a \x01 b", "\x01\x01 x\x01", "é\x01\n\x01 <|endoftext|>\x01"]
+    texts = [*ODD, *marked, "ab" * 700 + "hello" * 90, "!" * 500, *prose(20)]
     for kind, name in ((ByteEncoder, "byte_bpe_50k.json"), (WordEncoder, "word_bpe_49k.json")):
         path = os.path.join(VOCABULARY, name)
         own, other = kind(path), Tokenizer.from_file(path)
