@@ -110,9 +110,12 @@ def start_loan_notice_stream(spark: SparkSession, issues_path: str, users: DataF
                              out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Append-only outbox stream of issue and return notices from the loan table read as a stream.
 
-    Loan rows repeat exactly, so the stream drops repeated ids (state kept per id).
+    Loan rows repeat, so the stream drops repeated ids (state kept per id).  A loan that
+    was read open passes once more when it is returned; :func:`read_outbox` gives its
+    issue notice once.
     """
-    loans = stream_source(spark, issues_path, SCHEMAS["issues"]).dropDuplicates(["issue_id"])
+    loans = (stream_source(spark, issues_path, SCHEMAS["issues"]).withColumn("_returned", F.col("return_date").isNotNull())
+             .dropDuplicates(["issue_id", "_returned"]))
     notices = loan_notices(loans, users, books)
 
     def sink(batch: DataFrame, batch_id: int):

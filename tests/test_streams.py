@@ -7,6 +7,7 @@ import os
 import tempfile
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from oracle_support import rows_of_spark
@@ -97,6 +98,20 @@ def test_loan_notice_stream_equals_batch(spark, sf001, tmp_path):
     assert rows_of_spark(streamed) == rows_of_spark(batch)
 
 
+def test_loan_read_open_gets_its_return_notice_later(spark, sf001, tmp_path):
+    from lendwise.streaming import feeds
+    t = Tables(spark, sf001)
+    inbox = tmp_path / "issues"
+    returned = t.issues.filter("return_date is not null").limit(1).toArrow().cast(pq.read_schema(os.path.join(sf001, "issues.parquet")))
+    at = returned.schema.get_field_index("return_date")
+    open_ = returned.set_column(at, returned.schema.field(at), pa.nulls(1, returned.schema.field(at).type))
+    os.mkdir(inbox)
+    for name, rows in (("a", open_), ("b", returned), ("c", returned)):
+        pq.write_table(rows, inbox / f"{name}.parquet")
+        feeds.start_loan_notice_stream(spark, str(inbox), t.users, t.books, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(r.kind for r in feeds.read_outbox(spark, str(tmp_path / "out")).collect()) == ["issue", "return"]
+
+
 def test_ingest_state_stays_bounded_over_an_endless_burst(spark, tmp_path):
     import json
     import random
