@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm import exact_dedup, near_dedup, packing, quality, secrets
-from lendwise.llm.corpus import read, tokenizer_file
+from lendwise.llm.corpus import read, tokenizer_file, with_own_ids
 from lendwise.session import scratch_dir
 
 
@@ -23,13 +23,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text."""
-    return docs.join(exact_dedup.classes(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return exact_dedup.without_copies(docs)
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, 80 per cent alike."""
-    first = near_dedup.linked_documents(docs, words=5, percent=80).where("doc_id = component_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    own = with_own_ids(docs, "_own")
+    first = near_dedup.linked_documents(own, words=5, percent=80, key="_own").where("_own = component_id")
+    return own.join(first.select("_own"), "_own", "left_semi").select(docs.columns)
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

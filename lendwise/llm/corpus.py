@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.session import checkpointed
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
@@ -30,3 +32,20 @@ def sample_by_class(rows: DataFrame, label: str, key: str, per_class: int) -> Da
     sizes = rows.groupBy(label).agg(F.count("*").alias("_size"))
     share = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     return rows.join(sizes, label).where(share < per_class / F.col("_size")).drop("_size")
+
+
+def with_own_ids(documents: DataFrame, out: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` with an integer ``out`` that rows share only if id and text are equal.
+
+    It is the id itself, unless that is null or stands for several texts: then it is
+    made from id and text, and larger than ids below 2^62.
+    """
+    mark = F.xxhash64(key, text)
+    made = mark.bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    shared = checkpointed(documents.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_shared"))
+                          .agg(F.min(mark).alias("a"), F.max(mark).alias("b")).where("a <> b").select("_shared"))
+    own = F.col(key).cast("long")
+    if shared.isEmpty():
+        return documents.withColumn(out, F.coalesce(own, made))
+    return documents.join(shared, F.col(key) == F.col("_shared"), "left") \
+        .withColumn(out, F.when(F.col("_shared").isNull(), F.coalesce(own, made)).otherwise(made)).drop("_shared")

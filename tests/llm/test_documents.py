@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from lendwise.llm import exact_dedup, language, near_dedup, packing, quality, repeats, secrets, sharding, topk, transcode
 from lendwise.llm.bytepair import ByteEncoder, WordEncoder
 from lendwise.llm.components import components
@@ -48,6 +49,21 @@ def test_exact_groups_and_hash_clashes(spark):
             assert r["text_sha256"] == hashlib.sha256(plain[i].encode()).hexdigest()
 
 
+def test_null_and_repeated_ids_lose_no_text(spark):
+    one, two, three, four, five, six = prose(6, 9)
+    near = six + " more"
+    rows = [(None, one), (4, one), (3, one), (None, two), (None, two), (None, three), (5, four), (5, four), (5, five), (None, near), (9, six)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for size in (16, 1):
+        found = exact_dedup.classes(docs, hash_bytes=size).collect()
+        assert len(found) == len(rows) and sum(r["kept"] for r in found) == 7
+        assert {(r["doc_id"], r["keep_id"]) for r in found if r["group_size"] == 3} == {(None, 3), (4, 3), (3, 3)}
+    distinct = corpus_pipeline.distinct_documents(spark, docs, "")
+    left = [(3, one), (None, two), (None, three), (5, four), (5, five)]
+    assert Counter(map(tuple, distinct.collect())) == Counter([*left, (None, near), (9, six)])
+    assert Counter(map(tuple, corpus_pipeline.different_documents(spark, distinct, "").collect())) == Counter([*left, (9, six)])
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_near_duplicates_match_all_pairs(spark, words, percent, monkeypatch):
     monkeypatch.setattr(near_dedup, "SETS", 20)          # families span several blocks
