@@ -71,7 +71,9 @@ def fit(labelled: DataFrame, label: str = "lang", text: str = "text") -> tuple[l
             w = learn(np.concatenate(rows), code[np.searchsorted(languages, names)])
             yield pa.RecordBatch.from_arrays([pa.array([languages]), pa.array([w.tobytes()])], names=["languages", "weights"])
 
-    found = labelled.select(F.col(label).alias("lang"), F.col(text).alias("text")).coalesce(1).mapInArrow(run, "languages array<string>, weights binary").first()
+    # Sorted, so that sums are added in the same order each time.
+    sample = labelled.select(F.col(label).alias("lang"), F.col(text).alias("text")).repartition(1).sortWithinPartitions("lang", "text")
+    found = sample.mapInArrow(run, "languages array<string>, weights binary").first()
     if not found:
         return [], np.zeros((SLOTS + 1, 0), np.float32)
     return list(found[0]), np.frombuffer(found[1], np.float32).reshape(SLOTS + 1, -1)

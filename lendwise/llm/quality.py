@@ -91,7 +91,7 @@ def fit(labelled: DataFrame, label: str = "quality", key: str = "doc_id", text:
         rows.sort(key=lambda r: (r[0], len(r[1])))
         yield pa.RecordBatch.from_arrays([pa.array([train([r[1:] for r in rows]).tobytes()])], names=["weights"])
 
-    found = sample.select("label", F.xxhash64("key").alias("key"), "text").coalesce(1).mapInArrow(run, "weights binary").first()
+    found = sample.select("label", F.xxhash64("key").alias("key"), "text").repartition(1).mapInArrow(run, "weights binary").first()
     return np.frombuffer(found[0], np.float32) if found else np.zeros(SLOTS + 1, np.float32)
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from lendwise.llm import exact_dedup, language, near_dedup, packing, quality, repeats, secrets, sharding, topk, transcode
@@ -208,6 +209,19 @@ def test_quality_and_language_on_held_out_rows(spark):
     assert [odd[i]["lang_pred"] for i in range(4)] == ["und"] * 4 and len(by_id(quality.score(table(spark, ODD), weights))) == len(ODD)
 
 
+def test_training_rows_are_read_by_many_tasks(spark):
+    rows = spark.createDataFrame([(i, t, i % 2, "en") for i, t in enumerate(prose(40))], "doc_id long, text string, quality int, lang string").repartition(4)
+    for fit in (quality.fit, language.fit):
+        later = spark.sparkContext.accumulator(0)
+
+        def read(batches, later=later):
+            later.add(int(TaskContext.get().partitionId() > 0))
+            yield from batches
+
+        fit(rows.mapInArrow(read, rows.schema))
+        assert later.value == 3
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], COLUMNS)
     path = os.path.join(VOCABULARY, "word_bpe_49k.json")
