@@ -54,5 +54,5 @@ def place(rows: DataFrame, keys: list[str], shards: list[str], slots: int = SLOT
 
 
 def document_shards(spark, folder: str, shards: int = 64) -> DataFrame:
-    """The shard of every document."""
-    return place(read(spark, folder, "documents").select("doc_id"), ["doc_id"], [f"shard-{i:04d}" for i in range(shards)])
+    """All documents, each with its slot and shard."""
+    return place(read(spark, folder, "documents"), ["doc_id"], [f"shard-{i:04d}" for i in range(shards)])

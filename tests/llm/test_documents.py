@@ -194,6 +194,13 @@ def test_shards_share_slots_and_keep_them(spark):
     assert all(r["shard"] == names[before[r["slot"]]] for r in placed) and len(placed) == len(ODD)
 
 
+def test_sharded_documents_are_whole(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    placed = sharding.document_shards(spark, sf001)
+    assert placed.columns == [*documents.columns, "slot", "shard"]
+    assert placed.select(documents.columns).exceptAll(documents).isEmpty() and placed.count() == documents.count()
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     good, german = prose(260, 5), [t.replace("e", "ö").replace("s", "sch") for t in prose(130, 5)]
     bad = [" ".join(w + "!!" for w in t.upper().split()) for t in prose(130, 6)]
