@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendwise.functions.text import fold, literal_contains, norm_key, strip
+from lendwise.operators.overlap import top_partners
 from lendwise.operators.ranking import month_bucket, rank_within, top_k
 from lendwise.operators.reasons import first_failure
 from lendwise.sources.tables import Tables
@@ -57,6 +58,43 @@ JOIN users u ON u.user_id = p.user_id JOIN users f ON f.user_id = p.friend_id
 """
 
 
+def suggest_friends_df(friend_requests: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """Non-friends with the most friends in common.
+
+    Left out are members who take no requests and pairs with a request still pending.
+    """
+    met = friends_df(friend_requests, users).select("user_id", "friend_id")
+    pending = friend_requests.filter(_status() == "pending")
+    ties = (met.select(F.col("user_id").alias("item"), F.col("friend_id").alias("other"))
+            .union(pending.select("sender_id", "receiver_id")).union(pending.select("receiver_id", "sender_id")).distinct())
+    closed = users.filter(~F.col("allow_requests")).select(F.col("user_id").alias("other"))
+
+    def eligible(pairs: DataFrame) -> DataFrame:
+        return pairs.join(ties, ["item", "other"], "left_anti").join(closed, "other", "left_anti")
+
+    best = top_partners(met, "user_id", "friend_id", lambda shared, own, other: shared, k, eligible=eligible)
+    return best.select(F.col("item").alias("user_id"), "rank", F.col("other").alias("suggested_id"), F.col("shared").alias("mutual_friends"))
+
+
+def suggest_friends(spark: SparkSession, base: str) -> DataFrame:
+    """For each member, the ten non-friends with whom they have the most friends in common."""
+    t = Tables(spark, base)
+    return suggest_friends_df(t.friend_requests, t.users)
+
+
+SUGGEST_FRIENDS_SQL = """
+WITH q AS (SELECT sender_id AS a, receiver_id AS b, lower(trim(status)) AS state FROM friend_requests),
+t AS (SELECT a, b, state FROM q UNION ALL SELECT b, a, state FROM q),
+f AS (SELECT DISTINCT a, b FROM t WHERE state = 'accepted' AND a <> b AND a IN (SELECT user_id FROM users) AND b IN (SELECT user_id FROM users)),
+c AS (SELECT x.a AS user_id, y.b AS suggested_id, COUNT(*) AS mutual_friends FROM f x JOIN f y ON x.b = y.a AND x.a <> y.b
+      WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.a = x.a AND f.b = y.b)
+        AND NOT EXISTS (SELECT 1 FROM t WHERE t.a = x.a AND t.b = y.b AND t.state = 'pending')
+        AND y.b NOT IN (SELECT user_id FROM users WHERE NOT allow_requests) GROUP BY 1, 2)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY mutual_friends DESC, suggested_id) AS INTEGER) AS rank, suggested_id, mutual_friends
+FROM c QUALIFY rank <= 10
+"""
+
+
 def pending_inbox_df(friend_requests: DataFrame, users: DataFrame) -> DataFrame:
     pend = friend_requests.filter(_status() == "pending")
     rows = (pend.join(users.select(F.col("user_id").alias("receiver_id")), "receiver_id", "left_semi")

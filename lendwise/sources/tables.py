@@ -34,6 +34,7 @@ SCHEMAS: dict[str, StructType] = {
                        ("created_at", T)),
     "book_requests": _schema(("request_id", L), ("user_id", L), ("book_id", L), ("request_date", D),
                              ("status", S)),
+    "reservations": _schema(("reservation_id", L), ("user_id", L), ("book_id", L), ("reserved_at", T), ("status", S)),
     "catalog_uploads": _schema(("file_name", S), ("line_no", I), ("line", S)),
     "channels": _schema(("channel_id", L), ("guild_id", L), ("category_id", L), ("name", S), ("type", S),
                         ("position", I), ("is_private", B), ("created_by", L), ("created_at", T)),
