@@ -20,20 +20,25 @@ SMALL_GROUP = 100
 PART = 1000
 
 
-def _counted(a: DataFrame, b: DataFrame, on: Column) -> DataFrame:
+def _others(rows: DataFrame) -> DataFrame:
+    """The same rows as the other side of a pair: every column but ``group`` renamed."""
+    return rows.select("group", *[F.col(c).alias("other" if c == "item" else f"other_{c}") for c in rows.columns if c != "group"])
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
     """Groups that each pair of items has in common; pairs are added up before they are shuffled."""
-    return (a.alias("a").join(b.alias("b"), on & (F.col("a.item") < F.col("b.item")))
-            .groupBy(F.col("a.item").alias("item"), F.col("b.item").alias("other"), F.col("a.size").alias("size"), F.col("b.size").alias("other_size"))
-            .agg(F.count(F.lit(1)).alias("shared")))
+    return pairs.groupBy("item", "other", "size", "other_size").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def _best(pairs: DataFrame, score: Callable[[Column, Column, Column], Column], k: int, at_least: int,
           eligible: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The ``k`` best partners of each item, from pairs that are listed once."""
-    enough = pairs.filter(F.col("shared") >= at_least)
-    back = enough.select(F.col("other").alias("item"), F.col("item").alias("other"), F.col("other_size").alias("size"),
-                         F.col("size").alias("other_size"), "shared")
-    scored = eligible(enough.unionByName(back)).withColumn("score", score(F.col("shared"), F.col("size"), F.col("other_size")))
+    def side(*names: str) -> Column:
+        return F.struct(*[F.col(c).alias(name) for c, name in zip(names, ("item", "other", "size", "other_size"), strict=True)])
+
+    both = F.array(side("item", "other", "size", "other_size"), side("other", "item", "other_size", "size"))
+    each = pairs.filter(F.col("shared") >= at_least).select("shared", F.inline(both))
+    scored = eligible(each).withColumn("score", score(F.col("shared"), F.col("size"), F.col("other_size")))
     return top_k_per_key(scored, ["item"], [F.desc("score"), F.asc("other")], k)
 
 
@@ -52,8 +57,8 @@ def top_partners(members: DataFrame, group: str, item: str, score: Callable[[Col
     useful = checkpointed(rows.join(sizes, "item"))
     held = checkpointed(useful.join(useful.groupBy("group").agg(F.count(F.lit(1)).alias("items")), "group"))
 
-    few = held.filter(F.col("items").between(2, small))
-    counts = checkpointed(_counted(few, few, F.col("a.group") == F.col("b.group")))
+    few = held.filter(F.col("items").between(2, small)).select("group", "item", "size")
+    counts = checkpointed(_counted(few.join(_others(few), "group").filter("item < other")))
     floors = (_best(counts, score, k, at_least, eligible).groupBy("item").agg(F.min("score").alias("floor"), F.count(F.lit(1)).alias("n"))
               .filter(F.col("n") == k).drop("n"))
 
@@ -61,9 +66,9 @@ def top_partners(members: DataFrame, group: str, item: str, score: Callable[[Col
             .withColumn("parts", F.ceil(F.col("items") / part).cast("int"))
             .withColumn("own", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int"))
             .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    meet = (F.col("a.group") == F.col("b.group")) & (F.col("a.own") == F.col("b.met")) & (F.col("a.met") == F.col("b.own"))
-    most = score(F.least("a.size", "b.size"), F.col("a.size"), F.col("b.size"))
-    hopeful = F.col("a.floor").isNull() | F.col("b.floor").isNull() | (most >= F.least("a.floor", "b.floor"))
-    total = (counts.unionByName(_counted(many, many, meet & hopeful))
-             .groupBy("item", "other", "size", "other_size").agg(F.sum("shared").alias("shared")))
+    most = score(F.least("size", "other_size"), F.col("size"), F.col("other_size"))
+    hopeful = F.col("floor").isNull() | F.col("other_floor").isNull() | (most >= F.least("floor", "other_floor"))
+    others = _others(many).withColumnsRenamed({"other_own": "met", "other_met": "own"})
+    large = many.join(others, ["group", "own", "met"]).filter((F.col("item") < F.col("other")) & hopeful)
+    total = counts.unionByName(_counted(large)).groupBy("item", "other", "size", "other_size").agg(F.sum("shared").alias("shared"))
     return _best(total, score, k, at_least, eligible).select("item", F.col("rank").cast("int").alias("rank"), "other", "shared", "score")

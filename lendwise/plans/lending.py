@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lendwise.functions.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy, as_date, daily_rate, loan_days
 from lendwise.functions.text import norm_key
@@ -18,6 +18,8 @@ from lendwise.operators.loans import distinct_loans
 from lendwise.operators.ranking import month_bucket, rank_within, top_k_per_key
 from lendwise.operators.reasons import first_failure
 from lendwise.plans.engagement import RETURN_FINED_XP, RETURN_XP, award_rule_badges_df
+from lendwise.plans.waitlist import reservation_waits
+from lendwise.sources.tables import Tables
 
 # ---------------------------------------------------------------- circulation actions
 
@@ -87,7 +89,7 @@ def apply_circulation_df(issues: DataFrame, books: DataFrame, users: DataFrame,
     if reservations is not None:
         taken = new_loans.select("user_id", "book_id").distinct()
         new_res = reservations.join(taken.withColumn("_taken", F.lit(True)), ["user_id", "book_id"], "left") \
-            .withColumn("status", F.when(F.col("_taken") & (F.col("status") == "active"), F.lit("fulfilled"))
+            .withColumn("status", F.when(F.col("_taken") & (norm_key("status") == "active"), F.lit("fulfilled"))
                         .otherwise(F.col("status"))).drop("_taken")
     decisions = (new_loans.select("action_id", F.lit("issue").alias("kind"), "user_id", "book_id", "issue_id",
                                   F.lit(True).alias("applied"), F.lit(None).cast("string").alias("reason"),
@@ -126,17 +128,13 @@ def settle_fines_df(issues: DataFrame, payments: DataFrame):
 # ---------------------------------------------------------------- waitlist
 
 
-def join_waitlist_df(books: DataFrame, attempts: DataFrame, reservations: DataFrame | None = None):
+def join_waitlist_df(books: DataFrame, attempts: DataFrame, reservations: DataFrame):
     """Admit ``attempts`` (attempt_id, user_id, book_id, requested_at) to the waitlist.
 
     Only for a book that exists and has no copy on the shelf, and once per (member,
     book) whatever the status of an earlier reservation.  Returns (decisions, new
     reservations) with reservation ids above the largest existing one.
     """
-    spark = books.sparkSession
-    if reservations is None:
-        reservations = spark.createDataFrame([], "reservation_id long, user_id long, book_id long, "
-                                                 "reserved_at timestamp, status string")
     listed = reservations.select("user_id", "book_id").distinct().withColumn("_listed", F.lit(True))
     first = top_k_per_key(attempts, ["user_id", "book_id"], [F.asc("requested_at"), F.asc("attempt_id")], 1, "_a") \
         .select("attempt_id", F.lit(True).alias("_first"))
@@ -156,16 +154,32 @@ def join_waitlist_df(books: DataFrame, attempts: DataFrame, reservations: DataFr
     return decisions, reservations.unionByName(new)
 
 
-def next_in_line_df(reservations: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """The earliest active reservation of every book: the member to notify when a copy
-    comes back.  Being notified does not consume the reservation."""
-    active = reservations.filter(F.col("status") == "active")
-    head = top_k_per_key(active, ["book_id"], [F.asc("reserved_at"), F.asc("reservation_id")], 1, "position")
-    queue = active.groupBy("book_id").agg(F.count(F.lit(1)).alias("waiting"))
-    out = head.join(queue, "book_id").select("book_id", "reservation_id", "user_id", "reserved_at", "waiting")
-    if users is not None:
-        out = out.join(users.select("user_id", "name", "email"), "user_id", "left")
-    return out
+def next_in_line_df(reservations: DataFrame, issues: DataFrame, users: DataFrame) -> DataFrame:
+    """The earliest reservation of every book that still waits: whom to tell when a copy comes back.
+
+    An active reservation whose member has borrowed the book since no longer waits.  Being
+    told does not end the wait.
+    """
+    waiting = reservation_waits(reservations, issues).filter(F.col("is_active") & F.col("lent_on").isNull())
+    queue = waiting.groupBy("book_id").agg(F.min(F.struct("reserved_at", "reservation_id", "user_id")).alias("first"),
+                                           F.count(F.lit(1)).alias("waiting"))
+    return (queue.select("book_id", "first.reservation_id", "first.user_id", "first.reserved_at", "waiting")
+            .join(users.select("user_id", "name", "email"), "user_id", "left")
+            .select("book_id", "reservation_id", "user_id", "reserved_at", "waiting", "name", "email"))
+
+
+def next_in_line(spark: SparkSession, base: str) -> DataFrame:
+    """The member to notify for every reserved book when a copy comes back."""
+    t = Tables(spark, base)
+    return next_in_line_df(t.reservations, t.issues, t.users)
+
+
+NEXT_IN_LINE_SQL = """
+WITH w AS (SELECT * FROM reservations r WHERE lower(trim(status)) = 'active' AND NOT EXISTS (
+  SELECT 1 FROM issues l WHERE l.user_id = r.user_id AND l.book_id = r.book_id AND l.issue_date >= CAST(r.reserved_at AS DATE))),
+p AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY reserved_at, reservation_id) AS place, COUNT(*) OVER (PARTITION BY book_id) AS waiting FROM w)
+SELECT p.book_id, p.reservation_id, p.user_id, p.reserved_at, p.waiting, u.name, u.email FROM p LEFT JOIN users u ON u.user_id = p.user_id WHERE place = 1
+"""
 
 # ---------------------------------------------------------------- membership plans
 
@@ -204,7 +218,7 @@ def plan_ledger_df(users: DataFrame, changes: DataFrame, keep_payments: int = 20
 
 
 def process_returns_df(issues: DataFrame, users: DataFrame, books: DataFrame, reviews: DataFrame,
-                       returns: DataFrame, as_of: date = DEFAULT_AS_OF, reservations: DataFrame | None = None,
+                       returns: DataFrame, reservations: DataFrame, as_of: date = DEFAULT_AS_OF,
                        held: DataFrame | None = None):
     """Nightly return run over ``returns`` (action_id, user_id, book_id) on ``as_of``.
 
@@ -224,16 +238,12 @@ def process_returns_df(issues: DataFrame, users: DataFrame, books: DataFrame, re
     report = (done.select("action_id", "issue_id", "user_id", "book_id", "fine",
                           F.when(F.col("fine") == 0, RETURN_XP).otherwise(RETURN_FINED_XP).alias("xp"))
               .join(fresh, "user_id", "left"))
-    member_notice = done.join(books.select("book_id", "title"), "book_id", "left").select(
-        "user_id", F.lit("return").alias("kind"), "issue_id",
-        F.format_string("Returned '%s'; fine %d.", F.coalesce("title", F.lit("a book")), "fine").alias("message"))
-    notices = member_notice
-    if reservations is not None:
-        heads = next_in_line_df(reservations).select("book_id", F.col("user_id").alias("_head"))
-        wait = (done.select("book_id", "issue_id").join(heads, "book_id")
-                .join(books.select("book_id", "title"), "book_id", "left")
-                .select(F.col("_head").alias("user_id"), F.lit("waitlist").alias("kind"), "issue_id",
-                        F.format_string("'%s' is back on the shelf.", F.coalesce("title", F.lit("A book")))
-                        .alias("message")))
-        notices = notices.unionByName(wait)
-    return report, notices, new_issues, new_books
+    told = next_in_line_df(reservations, issues, users).select("book_id", F.col("user_id").alias("next_user_id"))
+    report = report.join(told, "book_id", "left").select("action_id", "issue_id", "user_id", "book_id", "fine", "xp", "new_badges", "next_user_id")
+    titled = report.join(books.select("book_id", "title"), "book_id", "left")
+    member_notice = titled.select("user_id", F.lit("return").alias("kind"), "issue_id",
+                                  F.format_string("Returned '%s'; fine %d.", F.coalesce("title", F.lit("a book")), "fine").alias("message"))
+    wait_notice = titled.filter(F.col("next_user_id").isNotNull()).select(
+        F.col("next_user_id").alias("user_id"), F.lit("waitlist").alias("kind"), "issue_id",
+        F.format_string("'%s' is back on the shelf.", F.coalesce("title", F.lit("A book"))).alias("message"))
+    return report, member_notice.unionByName(wait_notice), new_issues, new_books

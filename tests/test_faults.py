@@ -86,9 +86,9 @@ def test_a_return_awards_reached_badges_not_yet_held(spark, sf001):
     t = Tables(spark, sf001)
     loan = t.issues.where("return_date is null").join(t.users, "user_id", "left_semi").join(t.books, "book_id", "left_semi").orderBy("issue_id").first()
     returns = spark.createDataFrame([(1, loan["user_id"], loan["book_id"])], "action_id long, user_id long, book_id long")
-    fresh = lending.process_returns_df(t.issues, t.users, t.books, t.reviews, returns)[0].first()["new_badges"]
+    fresh = lending.process_returns_df(t.issues, t.users, t.books, t.reviews, returns, t.reservations)[0].first()["new_badges"]
     held = spark.createDataFrame([(loan["user_id"], *b) for b in fresh], "user_id long, rule_type string, rule_value int")
-    assert fresh and not lending.process_returns_df(t.issues, t.users, t.books, t.reviews, returns, held=held)[0].first()["new_badges"]
+    assert fresh and not lending.process_returns_df(t.issues, t.users, t.books, t.reviews, returns, t.reservations, held=held)[0].first()["new_badges"]
 
 
 def test_every_return_closes_its_own_loan_and_stock_never_falls_below_zero(spark):
