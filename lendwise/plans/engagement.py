@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lendwise.functions.policy import DEFAULT_AS_OF, as_date, utc_date
@@ -18,26 +18,21 @@ from lendwise.functions.text import norm_key
 from lendwise.operators.loans import distinct_loans
 from lendwise.operators.ranking import month_bucket, rank_within, top_k
 from lendwise.plans.circulation import loan_totals_per_user
+from lendwise.session import checkpointed
 from lendwise.sources.tables import Tables
 
 BORROW_XP, RETURN_XP, RETURN_FINED_XP = 20, 50, 10
 
-# Threshold badges: (rule_type, threshold, badge name, xp reward).
-BADGE_RULES = [
-    ("total_reads", 1, "Page Turner", 10), ("total_reads", 5, "Bookworm", 50),
-    ("total_reads", 10, "Bibliophile", 100), ("total_reads", 25, "Library Regular", 250),
-    ("total_reads", 50, "Scholar", 500), ("total_reads", 100, "Sage", 1000),
-    ("total_reads", 250, "Grand Archivist", 2500), ("total_reads", 500, "Legendary Reader", 5000),
-    ("total_reads", 1000, "Mythic Reader", 10000),
-    ("total_reviews", 1, "Voice", 15), ("total_reviews", 5, "Critic", 75),
-    ("total_reviews", 10, "Reviewer", 150), ("total_reviews", 25, "Pundit", 375),
-    ("total_reviews", 50, "Influence", 750), ("total_reviews", 100, "Taste Maker", 1500),
-    ("unique_genres", 3, "Curious", 150), ("unique_genres", 5, "Explorer", 250),
-    ("unique_genres", 10, "Diverse Reader", 500), ("unique_genres", 15, "Renaissance Mind", 750),
-    ("days_member", 30, "Newcomer", 100), ("days_member", 90, "Regular", 200),
-    ("days_member", 180, "Established", 300), ("days_member", 365, "Yearling", 400),
-    ("days_member", 730, "Veteran", 500),
-]
+# Threshold badges: what is counted, the thresholds, and the xp reward of each.
+THRESHOLDS = {
+    "total_reads": {n: 10 * n for n in (1, 5, 10, 25, 50, 100, 250, 500, 1000)},
+    "total_reviews": {n: 15 * n for n in (1, 5, 10, 25, 50, 100)},
+    "unique_genres": {n: 50 * n for n in (3, 5, 10, 15)},
+    "days_member": {30: 100, 90: 200, 180: 300, 365: 400, 730: 500},
+}
+BADGE_RULES = [(kind, n, reward) for kind, rewards in THRESHOLDS.items() for n, reward in rewards.items()]
+# How a threshold badge is shown: by what it was earned for.
+BADGE_LABELS = {"total_reads": "loans", "total_reviews": "reviews", "unique_genres": "categories", "days_member": "days as a member"}
 SPECIAL_BADGES = ["Socialite", "Quick Reader", "Library Legend"]
 # Rank titles by level: below 5, below 10, below 20, and from 20 on.
 RANK_TITLES = [(5, "Novice Page-Turner"), (10, "Apprentice Scholar"), (20, "Library Guardian")]
@@ -47,7 +42,7 @@ DEFAULT_GOAL_BOOKS, PAGES_PER_BOOK = 12, 320
 
 def badge_rules(spark: SparkSession) -> DataFrame:
     schema = StructType([StructField("rule_type", StringType(), False), StructField("rule_value", IntegerType(), False),
-                         StructField("badge", StringType(), False), StructField("xp_reward", IntegerType(), False)])
+                         StructField("xp_reward", IntegerType(), False)])
     return spark.createDataFrame(BADGE_RULES, schema)
 
 
@@ -128,7 +123,7 @@ def award_rule_badges(spark: SparkSession, base: str, as_of: date = DEFAULT_AS_O
 
 
 def _rules_values_sql() -> str:
-    return ", ".join(f"('{t}', {v}, {x})" for t, v, _, x in BADGE_RULES)
+    return ", ".join(f"('{t}', {v}, {x})" for t, v, x in BADGE_RULES)
 
 
 _METRICS_CTE = """
@@ -240,17 +235,16 @@ SELECT user_id, 'Library Legend' FROM lv WHERE level >= 10
 """
 
 
-def badge_matrix_df(users: DataFrame, issues: DataFrame, reviews: DataFrame, books: DataFrame,
+def rule_badge_grid(users: DataFrame, issues: DataFrame, reviews: DataFrame, books: DataFrame,
                     as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Every badge for every user, unlocked or not, with the date the threshold was reached.
+    """Every threshold badge for every user, with the date the threshold was reached.
 
     A reads badge is earned on the issue date of the n-th loan, a reviews badge on
     the n-th review, a genre badge on the first loan of the n-th distinct genre, a
-    membership badge n days after joining; special badges carry no date except
-    Quick Reader (the first quick return).
+    membership badge n days after joining.
     """
     loans = distinct_loans(issues.select("issue_id", "user_id", "book_id", "issue_date", "return_date"))
-    thresholds = sorted({v for _, v, _, _ in BADGE_RULES})
+    thresholds = sorted({v for _, v, _ in BADGE_RULES})
     nth_read = (rank_within(loans.select("user_id", "issue_id", "issue_date"), ["user_id"],
                             [F.asc("issue_date"), F.asc("issue_id")], "_n", bucket=month_bucket("issue_date"))
                 .filter(F.col("_n").isin(thresholds))
@@ -273,28 +267,55 @@ def badge_matrix_df(users: DataFrame, issues: DataFrame, reviews: DataFrame, boo
         "user_id", "rule_type", "rule_value", F.lit(True).alias("is_unlocked"))
     # every (user, badge) cell: each user row expands into the fixed badge list
     rule_structs = F.array(*[F.struct(F.lit(t).alias("rule_type"), F.lit(v).alias("rule_value"),
-                                      F.lit(n).alias("badge")) for t, v, n, _ in BADGE_RULES])
+                                      F.lit(f"{v} {BADGE_LABELS[t]}").alias("badge"), F.lit(x).alias("xp_reward")) for t, v, x in BADGE_RULES])
     grid = users.select("user_id", "created_at", F.explode(rule_structs).alias("_r")).select(
-        "user_id", "created_at", "_r.rule_type", "_r.rule_value", "_r.badge")
+        "user_id", "created_at", "_r.*")
     member_day = F.date_add(utc_date(F.col("created_at")), F.col("rule_value")).cast("timestamp")
-    rule_rows = (grid.join(earned, ["user_id", "rule_type", "rule_value"], "left")
-                 .join(reached, ["user_id", "rule_type", "rule_value"], "left")
-                 .select("user_id", "badge", "rule_type", "rule_value",
-                         F.coalesce("is_unlocked", F.lit(False)).alias("is_unlocked"),
-                         F.when(F.col("is_unlocked"), F.when(F.col("rule_type") == "days_member", member_day)
-                                .otherwise(F.col("earned_at"))).alias("earned_at")))
+    return (grid.join(earned, ["user_id", "rule_type", "rule_value"], "left")
+            .join(reached, ["user_id", "rule_type", "rule_value"], "left")
+            .select("user_id", "badge", "rule_type", "rule_value", "xp_reward",
+                    F.coalesce("is_unlocked", F.lit(False)).alias("is_unlocked"),
+                    F.when(F.col("is_unlocked"), F.when(F.col("rule_type") == "days_member", member_day)
+                           .otherwise(F.col("earned_at"))).alias("earned_at")))
+
+
+def points_by_day(users: DataFrame, issues: DataFrame, grid: DataFrame) -> DataFrame:
+    """``user_id, day, level_before, level`` from all points: loans and threshold badges (``grid``).
+
+    Points are added up per member and day first, so a member has at most one row a day.
+    """
+    badges = grid.filter("is_unlocked").select("user_id", utc_date(F.col("earned_at")).alias("day"), F.col("xp_reward").alias("xp"))
+    daily = (xp_events(issues, users).select("user_id", F.col("event_date").alias("day"), "xp").unionByName(badges)
+             .groupBy("user_id", "day").agg(F.sum("xp").alias("xp")))
+    upto = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = daily.withColumn("total", F.sum("xp").over(upto))
+    return total.select("user_id", "day", level_of(F.col("total") - F.col("xp")).alias("level_before"), level_of(F.col("total")).alias("level"))
+
+
+def badge_matrix_df(users: DataFrame, issues: DataFrame, reviews: DataFrame, books: DataFrame,
+                    as_of: date = DEFAULT_AS_OF, legend_level: int = 10) -> DataFrame:
+    """Every badge for every user, unlocked or not, with the date it was earned.
+
+    Of the special badges, Quick Reader is earned by the first quick return and Library
+    Legend on the day all points reach its level; Socialite goes with the profile and has
+    no date.
+    """
+    grid = checkpointed(rule_badge_grid(users, issues, reviews, books, as_of))
+    loans = distinct_loans(issues.select("issue_id", "user_id", "issue_date", "return_date"))
     special = award_special_badges_df(users, issues, reviews, books, as_of).withColumn("is_unlocked", F.lit(True))
     quick_day = (loans.filter(F.col("return_date").isNotNull()
                               & F.datediff("return_date", "issue_date").between(0, 3))
                  .groupBy("user_id").agg(F.min("return_date").cast("timestamp").alias("quick_at")))
     special_grid = users.select("user_id", F.explode(F.array(*[F.lit(b) for b in SPECIAL_BADGES])).alias("badge"))
-    special_rows = (special_grid.join(special, ["user_id", "badge"], "left").join(quick_day, "user_id", "left")
+    legend_day = (points_by_day(users, issues, grid).filter(F.col("level") >= legend_level)
+                  .groupBy("user_id").agg(F.min("day").cast("timestamp").alias("legend_at")))
+    earned_at = F.when(F.col("badge") == "Quick Reader", F.col("quick_at")).when(F.col("badge") == "Library Legend", F.col("legend_at"))
+    special_rows = (special_grid.join(special, ["user_id", "badge"], "left").join(quick_day, "user_id", "left").join(legend_day, "user_id", "left")
                     .select("user_id", "badge", F.lit("special").alias("rule_type"),
                             F.lit(None).cast("int").alias("rule_value"),
                             F.coalesce("is_unlocked", F.lit(False)).alias("is_unlocked"),
-                            F.when(F.col("is_unlocked") & (F.col("badge") == "Quick Reader"), F.col("quick_at"))
-                            .alias("earned_at")))
-    return rule_rows.unionByName(special_rows)
+                            F.when(F.col("is_unlocked"), earned_at).alias("earned_at")))
+    return grid.drop("xp_reward").unionByName(special_rows)
 
 
 def badge_matrix(spark: SparkSession, base: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -18,7 +18,7 @@ from lendwise.operators.loans import distinct_loans
 from lendwise.operators.ranking import top_k
 from lendwise.plans.circulation import _FINES_CTE, assess_fines_df
 from lendwise.session import scratch_dir
-from lendwise.sources.exports import path_exists, write_csv_dataset, write_small_csv
+from lendwise.sources.exports import path_exists, write_large_csv, write_small_csv
 from lendwise.sources.tables import Tables
 
 _TRIM_LOWER = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
@@ -373,14 +373,14 @@ def export_catalog_df(books: DataFrame) -> DataFrame:
 
 
 def write_catalog_csv(books: DataFrame, folder: str) -> str:
-    """Catalog CSV headed Title, Author, Category, Total Copies, written by every task in parallel."""
+    """Write the catalog as ``catalog.csv``, headed Title, Author, Category, Total Copies, and return its path."""
     out = books.select(F.col("title").alias("Title"), F.col("author").alias("Author"),
                        F.col("category").alias("Category"), F.col("total_copies").alias("Total Copies"))
-    return write_csv_dataset(out, folder)
+    return write_large_csv(out, folder, "catalog.csv")
 
 
 def export_catalog(spark: SparkSession, base: str, export_dir: str | None = None) -> DataFrame:
-    """Export the whole catalog as CSV headed Title, Author, Category, Total Copies."""
+    """Export the whole catalog as one CSV file headed Title, Author, Category, Total Copies."""
     books = Tables(spark, base).books
     write_catalog_csv(books, export_dir or scratch_dir(spark, "catalog-export"))
     return export_catalog_df(books)

@@ -237,8 +237,8 @@ def screen_friend_requests_df(attempts: DataFrame, friend_requests: DataFrame, u
     The target text is a user id when it is all digits, else a name (first match by
     id, case and accents ignored).  Reasons in order: ``unknown`` target,
     ``not_accepting`` (requests switched off), ``self``, ``already_friends``
-    (accepted either way), ``already_pending`` (pending either way); otherwise
-    ``recorded``.  Only requests created before the attempt count, so a request
+    (accepted either way), ``already_pending`` (pending either way, also by an earlier
+    attempt of the batch); otherwise ``recorded``.  Only requests created before the attempt count, so a request
     that was rejected earlier may be sent again.
     """
     t = strip("target")
@@ -274,8 +274,16 @@ def screen_friend_requests_df(attempts: DataFrame, friend_requests: DataFrame, u
         (F.col("_friends"), "already_friends"),
         (F.col("_pending"), "already_pending"),
     ])
-    return out.select("attempt_id", "sender_id", "target", "receiver_id",
-                      F.coalesce(reason, F.lit("recorded")).alias("decision"))
+    judged = out.withColumn("_reason", reason)
+    # The first new request of a pair is pending for all later ones; requests that the history holds are judged by it.
+    stored = friend_requests.select(*pair_key("sender_id", "receiver_id"), F.col("created_at").alias("attempted_at")).distinct()
+    at = F.struct("attempted_at", "attempt_id")
+    first = (judged.filter(F.col("_reason").isNull()).join(stored, ["_lo", "_hi", "attempted_at"], "left_anti")
+             .groupBy("_lo", "_hi").agg(F.min(at).alias("_first")))
+    repeated = F.col("_reason").isNull() & (at > F.col("_first"))
+    return judged.join(first, ["_lo", "_hi"], "left").select(
+        "attempt_id", "sender_id", "target", "receiver_id",
+        F.when(repeated, F.lit("already_pending")).otherwise(F.coalesce("_reason", F.lit("recorded"))).alias("decision"))
 
 
 def screen_friend_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from lendwise.functions.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy, loan_days
 from lendwise.operators.loans import distinct_loans
-from lendwise.plans.engagement import badge_matrix_df, level_of, xp_ledger_df
+from lendwise.plans.engagement import badge_matrix_df, badge_rules, points_by_day
+from lendwise.plans.waitlist import waitlist_notices_df
+from lendwise.session import checkpointed
 from lendwise.sources.tables import SCHEMAS, Tables
 from lendwise.streaming.chat import stream_source
 
@@ -77,33 +79,34 @@ def loan_notices(loans: DataFrame, users: DataFrame, books: DataFrame, policy: P
     return issued.unionByName(returned)
 
 
-def notice_outbox_df(issues: DataFrame, users: DataFrame, books: DataFrame, reviews: DataFrame,
+def notice_outbox_df(issues: DataFrame, users: DataFrame, books: DataFrame, reviews: DataFrame, reservations: DataFrame,
                      as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Notice and activity rows from loans, returns, level-ups and badges, as one outbox.
+    """Notices of loans, returns, waitlists, level-ups and badges, as one outbox.
 
-    Level-ups come from the XP ledger's running totals (a row whose total crosses a
-    level boundary); badge notices from the date each badge was reached.
+    A member levels up on the day that all points, those of badges included, reach a new
+    level, so the last notice names the member's present level.
     """
     loans = distinct_loans(issues).join(users.select("user_id"), "user_id", "left_semi")
-    notices = loan_notices(loans, users, books)
-    ledger = xp_ledger_df(issues, users)
-    ups = (ledger.withColumn("_before", level_of(F.col("running_xp") - F.col("xp")))
-           .withColumn("_after", level_of(F.col("running_xp"))).filter(F.col("_after") > F.col("_before"))
-           .select("user_id", F.lit("level_up").alias("kind"), F.col("seq").cast("long").alias("ref_id"),
-                   F.format_string("You reached level %d.", F.col("_after")).alias("message"),
-                   F.col("event_date").cast("timestamp").alias("created_at")))
-    badges = (badge_matrix_df(users, issues, reviews, books, as_of)
-              .filter(F.col("is_unlocked") & F.col("earned_at").isNotNull())
+    waiting = waitlist_notices_df(issues, reservations, users, books).select(
+        "user_id", F.lit("waitlist").alias("kind"), F.col("issue_id").alias("ref_id"),
+        F.format_string("'%s' is back on the shelf.", F.coalesce("title", F.lit("A book"))).alias("message"),
+        F.col("return_date").cast("timestamp").alias("created_at"))
+    matrix = checkpointed(badge_matrix_df(users, issues, reviews, books, as_of))
+    rewards = badge_rules(issues.sparkSession)
+    ups = (points_by_day(users, issues, matrix.join(rewards, ["rule_type", "rule_value"])).filter(F.col("level") > F.col("level_before"))
+           .select("user_id", F.lit("level_up").alias("kind"), F.col("level").cast("long").alias("ref_id"),
+                   F.format_string("You reached level %d.", "level").alias("message"), F.col("day").cast("timestamp").alias("created_at")))
+    badges = (matrix.filter(F.col("is_unlocked") & F.col("earned_at").isNotNull())
               .select("user_id", F.lit("badge").alias("kind"), F.lit(None).cast("long").alias("ref_id"),
-                      F.format_string("You earned the %s badge.", F.col("badge")).alias("message"),
+                      F.format_string("You earned a badge: %s.", F.col("badge")).alias("message"),
                       F.col("earned_at").alias("created_at")))
-    return notices.unionByName(ups).unionByName(badges)
+    return loan_notices(loans, users, books).unionByName(waiting).unionByName(ups).unionByName(badges)
 
 
 def notice_outbox(spark: SparkSession, base: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The outbox of loan, return, level-up and badge notices for every member."""
+    """The outbox of loan, return, waitlist, level-up and badge notices for every member."""
     t = Tables(spark, base)
-    return notice_outbox_df(t.issues, t.users, t.books, t.reviews, as_of)
+    return notice_outbox_df(t.issues, t.users, t.books, t.reviews, t.reservations, as_of)
 
 
 def start_loan_notice_stream(spark: SparkSession, issues_path: str, users: DataFrame, books: DataFrame,
