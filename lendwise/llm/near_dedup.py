@@ -10,12 +10,13 @@ size that give out a spanning forest of the links instead of all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.llm import buffers
@@ -24,7 +25,7 @@ from lendwise.llm.corpus import read
 from lendwise.session import checkpointed
 
 #: Largest number of sets and of shingles in a block of a family.
-SETS, SHINGLES = 1000, 1_000_000
+SETS, SHINGLES = 2000, 1_000_000
 #: Signatures that a task gathers before it passes them on; 16 bytes each.
 HELD = 1 << 22
 
@@ -210,11 +211,11 @@ def forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part = np.zeros((len(live), min(width, int(column[-1]) + 1 - start)), np.float32)
         part[row[a:b], column[a:b] - start] = 1
         shared += part @ part.T
-    size = sizes[live]
-    linked = 100 * shared.astype(np.int64) >= percent * (size[:, None] + size[None, :] - shared.astype(np.int64))
-    own = np.arange(len(live))
+    size, own = sizes[live], np.arange(len(live))
+    parts = [slice(i, i + 256) for i in range(0, len(live), 256)]          # bounds the memory of what is worked out from the counts
+    linked = np.concatenate([(100 + percent) * shared[p].astype(np.int64) >= percent * (size[p, None] + size[None, :]) for p in parts])
     while True:
-        least = np.where(linked, own[None, :], len(live)).min(axis=1)
+        least = np.concatenate([np.where(linked[p], own[None, :], len(live)).min(axis=1) for p in parts])
         least = np.minimum(least, own)[np.minimum(least, own)]
         if (least == own).all():
             break
@@ -223,6 +224,26 @@ def forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
+def block_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, family, pair``: the pairs of blocks that each set of a family (``family, doc_id, n``) is compared in.
+
+    A family of up to a block's size is one block.  A larger one is cut by the size of its
+    sets, so that linked ones lie in one band or in neighbouring ones, and then by hash.
+    """
+    def blocks() -> Column:
+        return F.greatest(F.ceil(F.count("*") / SETS), F.ceil(F.sum("n") / SHINGLES)).cast("int")
+
+    families = members.groupBy("family").agg(blocks().alias("blocks"), F.count("*").alias("sets")).where("sets > 1")
+    step = math.log(100 / percent) * 1.000001
+    banded = members.join(families.select("family", (F.col("blocks") > 1).alias("cut")), "family") \
+        .withColumn("band", F.when(F.col("cut"), F.floor(F.log("n") / step).cast("int")).otherwise(0))
+    bands = banded.groupBy("family", "band").agg(blocks().alias("own"))
+    around = bands.select("family", F.inline(F.array(*[F.struct((F.col("band") + d).alias("band"), F.lit(-d).alias("side"), F.col("own").alias("blocks")) for d in (-1, 0, 1)])))
+    return banded.join(bands, ["family", "band"]).withColumn("own", F.pmod(F.xxhash64("doc_id"), "own").cast("int")) \
+        .join(around, ["family", "band"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("doc_id", "family", F.sort_array(F.array(F.struct("band", F.col("own").alias("block")), F.struct((F.col("band") + F.col("side")).alias("band"), F.col("other").alias("block")))).alias("pair"))
+
+
 def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -238,11 +259,7 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     families = components(candidates(rows, words, percent))
     members = checkpointed(families.join(sets, F.col("node") == F.col("doc_id")).groupBy("set")
                            .agg(F.min("root").alias("family")).join(firsts, "set"))
-    blocks = members.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / SETS), F.ceil(F.sum("n") / SHINGLES)).cast("int").alias("blocks"),
-                                           F.count("*").alias("sets")).where("sets > 1").drop("sets")
-    placed = members.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("doc_id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    placed = block_pairs(members, percent)
 
     def links(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id").combine_chunks()
@@ -250,7 +267,7 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
         found = [s for part in buffers.slices(table.to_batches()) for s in shingle_sets(*buffers.texts(part), words)]
         return pa.table({"u": ids, "v": ids[forest(found, percent)]})
 
-    compared = rows.join(placed, "doc_id").groupBy("family", "low", "high").applyInArrow(links, "u long, v long")
+    compared = rows.join(placed, "doc_id").groupBy("family", "pair").applyInArrow(links, "u long, v long")
     roots = components(compared.where("u <> v"))
     named = firsts.join(roots, F.col("doc_id") == F.col("node")).select("set", "root")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
