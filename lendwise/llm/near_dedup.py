@@ -1,11 +1,13 @@
 """Near-duplicate documents: an exact Jaccard join of word-shingle sets.
 
 Sets are compared only with sets of similar size.  For each size band the shingle
-domain is cut into partitions, two levels deep, and partitions of a set give its
-signatures.  There are more of them than shingles in which two linked sets of the
-band can differ, so at least one signature is the same.  Sets that share signatures
-form families; within a family all sets are compared exactly, in blocks of bounded
-size that give out a spanning forest of the links instead of all pairs.
+domain is cut into groups of three partitions, so many that two linked sets have a
+group in which at most one shingle differs; one of the group's three pairs of
+partitions then holds the same shingles in both.  The pairs are a set's signatures.
+Pairs that hold frequent shingles alone say little, and sets with enough others leave
+them out.  Sets that share signatures form families; within a family all sets are
+compared exactly, in blocks of bounded size that give out a spanning forest of the
+links instead of all pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from lendwise.session import checkpointed
 SETS, SHINGLES = 2000, 1_000_000
 #: Signatures that a task gathers before it passes them on; 16 bytes each.
 HELD = 1 << 22
+#: Counters in which all shingles of a corpus are counted, and parts that they travel in.
+COUNTERS, PARTS = 1 << 22, 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -58,37 +62,79 @@ def size_bands(most: int, percent: int) -> np.ndarray:
     return np.array(ends)
 
 
-def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarray:
+def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
+    """For each counter, as bits, whether its shingles are frequent: more than twice the mean count, and ten.
+
+    All documents are counted, in as many counters for any corpus.  Shingles that share a
+    counter share the answer, which changes how many signatures are sent but no result.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.uint32)
+        for batch in buffers.slices(batches):
+            found = np.concatenate(shingle_sets(*buffers.texts(batch), words))
+            counts += np.bincount((found % np.uint64(COUNTERS)).view(np.int64), minlength=COUNTERS).astype(np.uint32)
+        if counts.any():
+            parts = [part.tobytes() for part in np.minimum(counts, 65535).astype(np.uint16).reshape(PARTS, -1)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
+
+    def add(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS // PARTS, np.int64)
+        for batch in batches:
+            for counts in batch.column(1):
+                total += np.frombuffer(counts.as_buffer(), np.uint16)
+        bits = np.packbits(total > 2 * total.mean() + 10).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([keys[0].as_py()], pa.int32()), pa.array([bits], pa.binary())], names=["part", "bits"])
+
+    told = documents.mapInArrow(run, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, bits binary").collect()
+    return np.frombuffer(b"".join(row["bits"] for row in sorted(told)) or bytes(COUNTERS // 8), np.uint8)
+
+
+def up_to(held: np.ndarray, needed: int) -> tuple[np.ndarray, bool]:
+    """Pairs of partitions with something held, up to the group that makes ``needed`` full ones; and whether there are so many.
+
+    A group is full if none of its pairs is without.
+    """
+    pairs = held.sum(axis=1, keepdims=True) > held
+    full = np.cumsum(pairs.all(axis=1))
+    return pairs & (full - pairs.all(axis=1) < needed)[:, None], bool(full[-1] >= needed)
+
+
+def signatures(shingles: np.ndarray, ends: np.ndarray, percent: int, frequent: np.ndarray | None = None) -> np.ndarray:
     """Signatures of one set for its own band and the next.
 
-    A set gives the signatures of its first partitions that are not empty, one more than
-    the shingles in which it can differ from any linked set of the band.  Of two linked
-    sets, the one that stops at an earlier partition has an equal, non-empty partition up
-    to there, and the other one gives its signature too.  A set with too few non-empty
-    partitions gives all of them and the empty ones.
+    ``needed`` groups are enough for one with at most one difference to any linked set of
+    the band.  A set gives the pairs with a rare shingle up to its ``needed``-th group
+    where every pair has one.  Of two linked sets, the one that stops at an earlier group
+    has an equal pair up to there, and the other one gives that pair too.  A set with too
+    few such groups gives all pairs with a rare shingle, and pairs with any shingle up to
+    its ``needed``-th group where every pair has one; if these are too few, all pairs.
     """
     if not len(shingles):
         return np.zeros(0, np.uint64)
     band, out = int(np.searchsorted(ends, len(shingles))), []
     spread = buffers.mix(shingles + np.uint64(1))
+    rare = np.ones(len(shingles), bool) if frequent is None else ~frequent[(shingles % np.uint64(COUNTERS)).view(np.int64)]
     for own in (band, band + 1):
         apart = int((100 - percent) * 2 * ends[own] // (100 + percent))
         if apart == 0:
             out.append(buffers.mix(spread.sum(keepdims=True) + np.uint64(own)))
             continue
         partner = min(int(ends[own]), len(shingles) * 100 // percent)
-        needed = (100 - percent) * (len(shingles) + partner) // (100 + percent) + 1
-        outer = -(-(apart + 4 + apart // 10) // 2)
-        part = (spread >> np.uint64(32)) % np.uint64(outer) * np.uint64(2) + (spread & np.uint64(1))
+        needed = (100 - percent) * (len(shingles) + partner) // (100 + percent) // 2 + 1
+        groups = apart // 2 + apart // 16 + 2
+        part = ((spread >> np.uint64(32)) % np.uint64(groups) * np.uint64(3) + (spread & np.uint64(0xFFFF)) % np.uint64(3)).view(np.int64)
         order = np.argsort(part, kind="stable")
-        found, start = np.unique(part[order], return_index=True)
-        sums = np.add.reduceat(spread[order], start)
-        if len(found) < needed:
-            empty = np.setdiff1d(np.arange(2 * outer, dtype=np.uint64), found)
-            found, sums = np.r_[found, empty], np.r_[sums, np.zeros(len(empty), np.uint64)]
-        else:
-            found, sums = found[:needed], sums[:needed]
-        out.append(buffers.mix(sums + buffers.mix(found * np.uint64(1 << 20) + np.uint64(own + 1))))
+        ordered = part[order]
+        start = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+        sums = np.zeros(3 * groups, np.uint64)
+        sums[ordered[start]] = np.add.reduceat(spread[order], start)
+        sums = sums.reshape(-1, 3)
+        given, enough = up_to(np.bincount(part[rare], minlength=3 * groups).reshape(-1, 3) > 0, needed)
+        if not enough:
+            filled, enough = up_to(np.bincount(part, minlength=3 * groups).reshape(-1, 3) > 0, needed)
+            given = given | filled if enough else np.ones_like(given)
+        place = np.flatnonzero(given).view(np.uint64)
+        out.append(buffers.mix((sums.sum(axis=1, keepdims=True) - sums)[given] + buffers.mix(place * np.uint64(1 << 20) + np.uint64(own + 1))))
     return np.concatenate(out)
 
 
@@ -134,6 +180,7 @@ def candidates(documents: DataFrame, words: int, percent: int) -> DataFrame:
     for each bucket of the signature's value.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = frequent_shingles(documents, words)
     buckets = max(512, size >> 26)
 
     def rows(a: np.ndarray, b: np.ndarray, bucket: np.ndarray, linked: bool) -> pa.RecordBatch:
@@ -154,11 +201,12 @@ def candidates(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends, signs, ids, held = size_bands(1 << 20, percent), [], [], 0
+        frequent = np.unpackbits(bits).astype(bool)
         for batch in buffers.slices(batches):
             sets = shingle_sets(*buffers.texts(batch), words)
             if (most := max(map(len, sets))) > ends[-2]:
                 ends = size_bands(2 * most, percent)
-            found = [signatures(s, ends, percent) for s in sets]
+            found = [signatures(s, ends, percent, frequent) for s in sets]
             signs += found
             ids.append(np.repeat(batch.column(0).to_numpy(), [len(s) for s in found]))
             held += len(ids[-1])
@@ -250,13 +298,14 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     Two documents link if their sets of ``words``-word shingles have a Jaccard similarity
     of at least ``percent`` per cent; A-Z count as lower case.  ``component_id`` is the
     smallest id reachable through links.  Null and empty texts have no shingles and link
-    with nothing.  ``key`` must be a unique integer.  Documents with equal sets are one
-    set throughout, so any number of copies adds no work.
+    with nothing.  ``key`` is a unique integer; a document without one has the component
+    of documents with the same shingles, or null if there are none.  Documents with equal
+    sets are one set throughout, so any number of copies adds no work.
     """
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = checkpointed(described(rows, words))
     firsts = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    families = components(candidates(rows, words, percent))
+    families = components(candidates(rows.where("doc_id is not null"), words, percent))
     members = checkpointed(families.join(sets, F.col("node") == F.col("doc_id")).groupBy("set")
                            .agg(F.min("root").alias("family")).join(firsts, "set"))
     placed = block_pairs(members, percent)

@@ -9,11 +9,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
-from lendwise.llm import exact_dedup, language, near_dedup, packing, quality, repeats, secrets, sharding, topk, transcode
+from lendwise.llm import buffers, exact_dedup, language, near_dedup, packing, quality, repeats, secrets, sharding, topk, transcode
 from lendwise.llm.bytepair import ByteEncoder, WordEncoder
 from lendwise.llm.components import components
 
@@ -89,9 +90,10 @@ def test_near_duplicates_match_all_pairs(spark, words, percent, monkeypatch):
     assert [(found[i]["n_shingles"], found[i]["component_id"]) for i in range(len(texts))] == [(len(s), r) for s, r in zip(sets, root, strict=True)]
 
 
-@pytest.mark.parametrize("percent", [80, 90])
-def test_linked_sets_share_a_signature(percent):
+@pytest.mark.parametrize(("percent", "common_share"), [(80, 0), (80, 0.3), (80, 0.7), (90, 0.7), (90, 0.95)])
+def test_linked_sets_share_a_signature(percent, common_share):
     draw = np.random.default_rng(3)
+    frequent = draw.random(near_dedup.COUNTERS) < common_share
     ends = near_dedup.size_bands(2000, percent)
     for _ in range(1500):
         size = int(draw.integers(1, 400))
@@ -101,7 +103,20 @@ def test_linked_sets_share_a_signature(percent):
         other = np.r_[one[lost:], draw.integers(0, 1 << 63, apart - lost).astype(np.uint64)]
         common = size - lost
         if common and 100 * common >= percent * (size + len(other) - common):
-            assert np.intersect1d(near_dedup.signatures(one, ends, percent), near_dedup.signatures(other, ends, percent)).size
+            assert np.intersect1d(near_dedup.signatures(one, ends, percent, frequent), near_dedup.signatures(other, ends, percent, frequent)).size
+
+
+def test_frequent_shingles_are_found_and_ids_may_be_null(spark, monkeypatch):
+    passage = " ".join(prose(1, 8, 60))
+    texts = [passage + " " + text for text in prose(60, 9, 60)]
+    rows = table(spark, texts).repartition(3)
+    bits = np.unpackbits(near_dedup.frequent_shingles(rows, 5)).astype(bool)
+    shared, own = (near_dedup.shingle_sets(*buffers.texts(pa.record_batch({"text": [t]})), 5)[0] for t in (passage, texts[0]))
+    assert bits[(shared % np.uint64(near_dedup.COUNTERS)).astype(int)].all()
+    assert not bits[(np.setdiff1d(own, shared) % np.uint64(near_dedup.COUNTERS)).astype(int)].all()
+    frame = spark.createDataFrame([(None, texts[0]), (4, texts[0]), (None, texts[1]), (None, None)], "doc_id long, text string")
+    found = near_dedup.linked_documents(frame).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in found) == Counter([(None, 4), (4, 4), (None, None), (None, None)])
 
 
 def test_components_of_a_long_chain(spark):
