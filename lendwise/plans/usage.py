@@ -1,4 +1,4 @@
-"""How books are used: time on loan by category and tier, and how fully copies are out."""
+"""How the library is used: time on loan by category and tier, how fully copies are out, and whether members stay."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from lendwise.functions.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy, as_
 from lendwise.functions.text import norm_key
 from lendwise.operators.histogram import percentile, value_counts
 from lendwise.operators.loans import distinct_loans
+from lendwise.session import checkpointed, scratch_dir
+from lendwise.sources.snapshots import publish
 from lendwise.sources.tables import Tables
 
 # ---------------------------------------------------------------- loan durations
@@ -96,3 +98,73 @@ SELECT b.book_id, b.total_copies, COALESCE(any_value(c.loans), 0) AS loans, CAST
   CASE WHEN b.total_copies > 0 THEN COALESCE(SUM(o.n), 0) / (365.0 * b.total_copies) END AS utilisation
 FROM books b LEFT JOIN o ON o.book_id = b.book_id LEFT JOIN c ON c.book_id = b.book_id GROUP BY b.book_id, b.total_copies
 """
+
+# ---------------------------------------------------------------- members who stay
+
+
+def cohort_retention_df(issues: DataFrame, users: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Loans shrink to one row per member and month with any, so busy members weigh no more than others."""
+    end = as_date(as_of).replace(day=1)
+    months = (issues.filter(F.col("issue_date") < F.lit(end)).select("user_id", F.trunc("issue_date", "month").alias("month")).distinct()
+              .join(users.select("user_id"), "user_id", "left_semi"))
+    first = months.groupBy("user_id").agg(F.min("month").alias("cohort"))
+    active = months.join(first, "user_id").groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"))
+    cohorts = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("members"))
+    every = cohorts.withColumn("month", F.explode(F.sequence("cohort", F.add_months(F.lit(end), -1), F.expr("INTERVAL 1 MONTH"))))
+    return (every.join(active, ["cohort", "month"], "left").fillna(0, ["active"])
+            .select("cohort", "month", F.months_between("month", "cohort").cast("int").alias("months_since"), "members", "active",
+                    (F.col("active") / F.col("members")).alias("share")))
+
+
+def cohort_retention(spark: SparkSession, base: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Of the members who first borrowed in each month, how many still borrow in every later month."""
+    t = Tables(spark, base)
+    return cohort_retention_df(t.issues, t.users, as_of)
+
+
+COHORT_RETENTION_SQL = """
+WITH l AS (SELECT user_id, CAST(date_trunc('month', issue_date) AS DATE) AS month FROM issues
+           WHERE issue_date < DATE '2025-07-01' AND user_id IN (SELECT user_id FROM users)),
+c AS (SELECT user_id, min(month) AS cohort FROM l GROUP BY user_id),
+n AS (SELECT cohort, COUNT(*) AS members FROM c GROUP BY cohort),
+m AS (SELECT CAST(x AS DATE) AS month FROM generate_series((SELECT min(cohort) FROM c), DATE '2025-06-01', INTERVAL 1 MONTH) g(x))
+SELECT n.cohort, m.month, CAST(date_diff('month', n.cohort, m.month) AS INTEGER) AS months_since, n.members,
+  COUNT(DISTINCT l.user_id) AS active, COUNT(DISTINCT l.user_id) / n.members AS share
+FROM n JOIN m ON m.month >= n.cohort JOIN c ON c.cohort = n.cohort LEFT JOIN l ON l.user_id = c.user_id AND l.month = m.month
+GROUP BY n.cohort, m.month, n.members
+"""
+
+# ---------------------------------------------------------------- stock that disagrees with the loans
+
+
+def recount_stock_df(issues: DataFrame, books: DataFrame) -> DataFrame:
+    lent = (distinct_loans(issues.filter(F.col("return_date").isNull()).select("issue_id", "book_id"))
+            .groupBy("book_id").agg(F.count(F.lit(1)).alias("copies_out")))
+    counted = (books.select("book_id", "total_copies", "available_copies").join(lent, "book_id", "left").fillna(0, ["copies_out"])
+               .withColumn("right_copies", F.greatest(F.col("total_copies") - F.col("copies_out"), F.lit(0)))
+               .withColumn("overlent", F.col("copies_out") > F.col("total_copies")))
+    return counted.filter((F.col("available_copies") != F.col("right_copies")) | F.col("overlent"))
+
+
+def with_right_stock(books: DataFrame, recount: DataFrame) -> DataFrame:
+    """The books with their available copies as recounted."""
+    right = recount.select("book_id", F.col("right_copies").alias("_right"))
+    stored = books.schema["available_copies"].dataType
+    return (books.join(right, "book_id", "left")
+            .withColumn("available_copies", F.coalesce(F.col("_right").cast(stored), "available_copies")).select(books.columns))
+
+
+def recount_stock(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Books whose available copies disagree with the loans still out; publishes the books with the right number."""
+    t = Tables(spark, base)
+    recount = checkpointed(recount_stock_df(t.issues, t.books))
+    publish({"books": with_right_stock(t.books, recount)}, out or scratch_dir(spark, "recounted-books"))
+    return recount
+
+
+RECOUNT_STOCK_SQL = """
+WITH o AS (SELECT book_id, COUNT(DISTINCT issue_id) AS n FROM issues WHERE return_date IS NULL GROUP BY book_id),
+r AS (SELECT b.book_id, b.total_copies, b.available_copies, COALESCE(o.n, 0) AS copies_out FROM books b LEFT JOIN o ON o.book_id = b.book_id)
+SELECT *, greatest(total_copies - copies_out, 0) AS right_copies, copies_out > total_copies AS overlent FROM r
+WHERE available_copies <> greatest(total_copies - copies_out, 0) OR copies_out > total_copies
+"""

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lendwise.plans import reports, retention
+from lendwise.plans import reports, retention, usage
 from lendwise.sources.snapshots import publish, published
 from lendwise.sources.tables import Tables
 
@@ -64,3 +64,13 @@ def test_purged_tables_hold_the_kept_rows(spark, sf001, tmp_path):
         assert kept.columns == source.columns and kept.exceptAll(source).isEmpty()
     nobody = {n: getattr(t, n) for n in retention.PURGES["members"]} | {"users": t.users.filter("role <> 'admin'")}
     assert all(df.count() == nobody[n].count() for n, df in retention.purged("members", nobody).items())
+
+
+def test_recounted_books_need_no_second_recount(spark, sf001, tmp_path):
+    out, tables = str(tmp_path / "books"), Tables(spark, sf001)
+    found = {r["book_id"]: r for r in usage.recount_stock(spark, sf001, out).collect()}
+    after = {r["book_id"]: r for r in published(spark, out, "books").collect()}
+    for before in tables.books.collect():
+        right = found[before["book_id"]]["right_copies"] if before["book_id"] in found else before["available_copies"]
+        assert after[before["book_id"]].asDict() == before.asDict() | {"available_copies": right}
+    assert all(r["overlent"] for r in usage.recount_stock_df(tables.issues, published(spark, out, "books")).collect())
