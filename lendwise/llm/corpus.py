@@ -34,6 +34,12 @@ def sample_by_class(rows: DataFrame, label: str, key: str, per_class: int) -> Da
     return rows.join(sizes, label).where(share < per_class / F.col("_size")).drop("_size")
 
 
+def sent_if_small(table: DataFrame, rows: int = 1 << 18) -> DataFrame:
+    """``table`` computed once, and marked for broadcast if it is counted to have at most ``rows`` (narrow) rows."""
+    table = checkpointed(table)
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
 def with_own_ids(documents: DataFrame, out: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with an integer ``out`` that rows share only if id and text are equal.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lendwise.llm import buffers
 from lendwise.llm.components import components
-from lendwise.llm.corpus import read
+from lendwise.llm.corpus import read, sent_if_small
 from lendwise.session import checkpointed
 
 #: Largest number of sets and of shingles in a block of a family.
@@ -308,7 +308,7 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     families = components(candidates(rows.where("doc_id is not null"), words, percent))
     members = checkpointed(families.join(sets, F.col("node") == F.col("doc_id")).groupBy("set")
                            .agg(F.min("root").alias("family")).join(firsts, "set"))
-    placed = block_pairs(members, percent)
+    placed = sent_if_small(block_pairs(members, percent))
 
     def links(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id").combine_chunks()
