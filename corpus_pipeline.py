@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm import exact_dedup, near_dedup, packing, quality, secrets
-from lendwise.llm.corpus import read, tokenizer_file, with_own_ids
+from lendwise.llm.corpus import read, sent_if_small, tokenizer_file, with_own_ids
 from lendwise.session import scratch_dir
 
 
@@ -29,8 +29,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, 80 per cent alike."""
     own = with_own_ids(docs, "_own")
-    first = near_dedup.linked_documents(own, words=5, percent=80, key="_own").where("_own = component_id")
-    return own.join(first.select("_own"), "_own", "left_semi").select(docs.columns)
+    copies = near_dedup.linked_documents(own, words=5, percent=80, key="_own").where("_own <> component_id")
+    return own.join(sent_if_small(copies.select("_own")), "_own", "left_anti").select(docs.columns)
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
