@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from lendwise.llm.corpus import read
 from lendwise.session import checkpointed
 
-QUERIES, CANDIDATES = 512, 4096
+QUERIES, CANDIDATES = 4096, 4096
+#: Queries of a block that are scored at a time.
+SLICE = 512
 #: Bits by which a pass narrows the score of the k-th best.
 BITS = 11
 
@@ -48,11 +50,15 @@ def scored(grid: DataFrame, use: Callable, schema: str) -> DataFrame:
                 dim = row["dim"].as_py()
                 q, c = (row[x].values.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim) if dim else np.zeros((len(row[x].values), 0), np.int64) for x in ("q_v", "c_v"))
                 bound = float(np.abs(q).max(initial=0)) * float(np.abs(c).max(initial=0)) * dim
-                s = (q.astype(float) @ c.T.astype(float)).astype(np.int64) if bound < 2.0 ** 53 else q @ c.T
+                small = bound < 2.0 ** 53
+                q, c = (q.astype(float), c.astype(float)) if small else (q, c)
                 q_id, c_id = (row[x].values.to_numpy(zero_copy_only=False) for x in ("q_vec_id", "c_vec_id"))
                 state = {n[2:]: row[n].values.to_numpy(zero_copy_only=False) for n in ("q_low",) if n in row}
-                columns = use(q_id, c_id, s, c_id[None, :] != q_id[:, None], **state)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[x.split()[0] for x in schema.split(", ")])
+                for start in range(0, len(q), SLICE):
+                    own = slice(start, start + SLICE)
+                    s = (q[own] @ c.T).astype(np.int64)
+                    columns = use(q_id[own], c_id, s, c_id[None, :] != q_id[own, None], **{n: x[own] for n, x in state.items()})
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[x.split()[0] for x in schema.split(", ")])
 
     return grid.mapInArrow(run, schema)
 
@@ -75,7 +81,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         own, q_blocks = packed(state, QUERIES, queries, "q", ("low",))
         spread = own.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))))
         met = candidates.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
-        return spread.join(met, ["dim", "q", "c"])
+        # Merged, not broadcast: the copies of all blocks together outgrow one machine.
+        return spread.join(met.hint("merge"), ["dim", "q", "c"])
 
     width = (2 * bound + 1).bit_length()
     while width > 0:

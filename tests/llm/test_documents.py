@@ -186,6 +186,28 @@ def test_best_scores_match_brute_force(spark, monkeypatch):
     assert sorted(tuple(r) for r in topk.search(vectors, vectors.vec_id % 10 == 0, 4).collect()) == want
 
 
+def test_blocks_of_vectors_are_not_broadcast(spark, monkeypatch):
+    for name, size in {"CANDIDATES": 30, "QUERIES": 20, "SLICE": 3}.items():
+        monkeypatch.setattr(topk, name, size)
+    vectors = spark.createDataFrame([(i, [float(i % 7), float(i % 11)]) for i in range(150)], "vec_id long, embedding array<float>")
+    best = topk.search(vectors, vectors.vec_id % 3 == 0, 2)
+    score = {(a, b): 1024 ** 2 * (a % 7 * (b % 7) + a % 11 * (b % 11)) for a in range(0, 150, 3) for b in range(150) if a != b}
+    want = [(a, k + 1, b, score[a, b]) for a in range(0, 150, 3)
+            for k, b in enumerate(sorted((b for b in range(150) if b != a), key=lambda b: (-score[a, b], b))[:2])]
+    # Allow broadcasts, also where few blocks leave most partitions empty.
+    allow = {"spark.sql.autoBroadcastJoinThreshold": "10MB", "spark.sql.adaptive.nonEmptyPartitionRatioForBroadcastJoin": "0"}
+    former = {name: spark.conf.get(name) for name in allow}
+    for name, value in allow.items():
+        spark.conf.set(name, value)
+    try:
+        found = sorted(tuple(r) for r in best.collect())
+    finally:
+        for name, value in former.items():
+            spark.conf.set(name, value)
+    assert found == want
+    assert "Broadcast" not in best._jdf.queryExecution().executedPlan().toString()
+
+
 def test_secrets_have_exact_spans(spark, sf001):
     # All credentials here are made up for the test.
     texts = [*ODD, 'é token = "abcdef123456" x', "password=token:abcdef1 ok", "API_KEY: abc", "AKIA" + "A1" * 8 + " AKIAABC", "0a" * 12 + " " + "0a" * 11, "Zk3Qw9Xv7Lp2Rt8Ym4Nb6 plain"]
