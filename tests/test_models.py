@@ -51,6 +51,19 @@ def test_exact_neighbours_with_small_blocks_match(spark, sf01):
     assert small == whole
 
 
+def test_few_pairs_are_measured_exactly():
+    from lendwise.operators.knn import _near_pairs
+    draw = np.random.default_rng(5)
+    q, c = draw.normal(size=(600, 16)), draw.normal(size=(9000, 16)) * draw.choice([1.0, 1000.0], size=(9000, 1))
+    pairs = {}
+    for row, column in _near_pairs(q, c, 3):
+        for a, b in zip(row.tolist(), column.tolist()):
+            pairs.setdefault(a, set()).add(b)
+    for a in range(600):
+        assert set(np.argsort(((c - q[a]) ** 2).sum(1))[:3].tolist()) <= pairs[a]
+    assert sum(map(len, pairs.values())) < 600 * 9000 / 20
+
+
 def test_approximate_neighbours_recall(spark, sf01):
     emb = Tables(spark, sf01).embeddings
     exact = {(r.vec_id, r.neighbor_id) for r in recommend.nearest_books_df(emb).collect()}
