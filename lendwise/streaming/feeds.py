@@ -12,7 +12,7 @@ from lendwise.functions.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy, loa
 from lendwise.operators.loans import distinct_loans
 from lendwise.plans.engagement import badge_matrix_df, badge_rules, points_by_day
 from lendwise.plans.waitlist import waitlist_notices_df
-from lendwise.session import checkpointed
+from lendwise.session import checkpointed, spread
 from lendwise.sources.tables import SCHEMAS, Tables
 from lendwise.streaming.chat import stream_source
 
@@ -31,7 +31,7 @@ def socket_states(log: DataFrame) -> DataFrame:
 
 def presence_df(log: DataFrame) -> DataFrame:
     """Users with at least one open connection and their last heartbeat; sessions never expire."""
-    sockets = socket_states(log)
+    sockets = socket_states(spread(log, "socket_id", "user_id"))
     return (sockets.filter(F.col("last_kind") != "disconnect").groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("open_sockets"), F.max("last_heartbeat").alias("last_heartbeat")))
 

@@ -64,6 +64,15 @@ def test_message_state_stream_equals_batch(spark, sf001):
     assert rows_of_spark(streamed) == rows_of_spark(batch)
 
 
+def test_presence_keeps_the_partitions_of_its_log(spark):
+    from lendwise.streaming import feeds
+    at = datetime(2025, 1, 1)
+    log = spark.createDataFrame([(at, "connect", f"s{i}", i) for i in range(40)], feeds.CONNECTION_SCHEMA)
+    online = feeds.presence_df(log)
+    assert len(online.collect()) == 40
+    assert "REPARTITION_BY_NUM" in online._jdf.queryExecution().executedPlan().toString()
+
+
 def test_presence_stream_equals_batch(spark, tmp_path):
     from datetime import datetime, timedelta, timezone
 
