@@ -64,6 +64,13 @@ def test_few_pairs_are_measured_exactly():
     assert sum(map(len, pairs.values())) < 600 * 9000 / 20
 
 
+def test_vectors_of_a_cell_are_not_gathered_to_be_cut_into_blocks(spark):
+    from lendwise.operators.knn import blocked_knn
+    vecs = spark.range(100).selectExpr("id", "array(cast(id as float), 1f) AS vec", "2 AS dim", "cast(id % 2 AS int) AS cell")
+    plan = blocked_knn(vecs, vecs, 3, exclude_self=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2
+
+
 def test_approximate_neighbours_recall(spark, sf01):
     emb = Tables(spark, sf01).embeddings
     exact = {(r.vec_id, r.neighbor_id) for r in recommend.nearest_books_df(emb).collect()}
