@@ -71,6 +71,17 @@ def test_vectors_of_a_cell_are_not_gathered_to_be_cut_into_blocks(spark):
     assert plan.count("BroadcastHashJoin") >= 2
 
 
+def test_a_vector_is_sent_once_to_each_cell_that_it_probes(spark, monkeypatch):
+    from lendwise.operators import knn
+    sent = []
+    monkeypatch.setattr(knn, "spread", lambda df, *keys: sent.append(df.count()) or df)
+    draw = np.random.default_rng(3).normal(size=(6000, 4)).tolist()
+    vecs = eligible_vectors(spark.createDataFrame(list(enumerate(draw)), "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    found = knn.approx_knn(vecs, 3, cells=2, nprobe=2)
+    assert found.count() == 18000
+    assert sent == [6000 * 2 + 6000]
+
+
 def test_approximate_neighbours_recall(spark, sf01):
     emb = Tables(spark, sf01).embeddings
     exact = {(r.vec_id, r.neighbor_id) for r in recommend.nearest_books_df(emb).collect()}
