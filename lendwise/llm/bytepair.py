@@ -10,21 +10,33 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 
+from lendwise.llm import buffers
+
 #: Words of at most this many bytes are merged as rows of a matrix.
 SHORT = 48
-#: Pieces of text whose ids a task remembers at a time.
+#: Pieces or words of text whose ids a task remembers at a time.
 REMEMBERED = 400_000
 #: Stands between pieces whose words are found in one go; no printable piece holds it.
 END = "\x01"
 _NONE = np.iinfo(np.int32).max
 
+#: Kind of each byte of a text; OTHER are control characters and parts of longer code points.
+SPACE, LETTER, DIGIT, SIGN, OTHER = range(5)
+KIND = np.full(256, OTHER, np.uint8)
+KIND[33:127] = SIGN
+KIND[[*b"0123456789"]] = DIGIT
+KIND[[*string.ascii_letters.encode()]] = LETTER
+KIND[buffers.SPACE] = SPACE
+
 
 def byte_letters() -> list[str]:
     """The letter that stands for each byte in byte-level vocabularies.
@@ -169,28 +181,49 @@ class Merges:
 
 
 class _Encoder:
-    """Ids of whole texts; remembers the ids of pieces that were seen before."""
+    """Ids of whole texts; remembers the ids of strings that were seen before."""
+
+    WORD: regex.Pattern
 
     def __init__(self, path: str):
         self.merges = Merges(path)
         self.special = regex.compile("(" + "|".join(map(re.escape, sorted(self.merges.special, key=len, reverse=True))) + ")")
         self.marks = list(self.merges.special)
-        self.known: dict[str, bytes] = {}
+        self.known: dict = {}
 
-    def pieces(self, text: str) -> list[str]:
-        """The text cut where no token crosses."""
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text."""
         raise NotImplementedError
 
+
+class ByteEncoder(_Encoder):
+    """Byte-level words that keep the space before them."""
+
+    WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    BULK = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\x01]+|\s+|\x01")
+    RUN = re.compile(r"\s\s|\0")
+    CUT = re.compile(r"(?<=\S)(?= )")
+
+    def pieces(self, text: str) -> list[str]:
+        """The text cut where no token crosses.
+
+        Pieces lack the space before them; one with a zero byte before it stands for itself.
+        """
+        if not text:
+            return []
+        if self.RUN.search(text):
+            return ["\0" + x for x in self.CUT.split(text)]
+        return ("\0" + text.replace("\n", " \n")).split(" ")
+
     def split(self, piece: str) -> list[str]:
         """The words of a piece to which merges are confined."""
-        raise NotImplementedError
+        return self.WORD.findall(piece[1:] if piece[:1] == "\0" else piece if piece[:1] == "\n" else " " + piece)
 
     def joined(self, pieces: list[str]) -> str:
         """Printable pieces as one text with END between them."""
-        raise NotImplementedError
+        return " " + (END + " ").join(pieces)
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
-        """The ids of each text."""
         cut = []
         for text in texts:
             if any(mark in text for mark in self.marks):
@@ -227,49 +260,99 @@ class _Encoder:
                 self.known[piece] = np.array([self.merges.special[piece[0]]], "<i4").tobytes()
 
 
-class ByteEncoder(_Encoder):
-    """Byte-level words that keep the space before them."""
-
-    WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-    BULK = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\x01]+|\s+|\x01")
-    RUN = re.compile(r"\s\s|\0")
-    CUT = re.compile(r"(?<=\S)(?= )")
-
-    def pieces(self, text: str) -> list[str]:
-        """Pieces without the space before them; one with a zero byte before it stands for itself."""
-        if not text:
-            return []
-        if self.RUN.search(text):
-            return ["\0" + x for x in self.CUT.split(text)]
-        return ("\0" + text.replace("\n", " \n")).split(" ")
-
-    def split(self, piece: str) -> list[str]:
-        return self.WORD.findall(piece[1:] if piece[:1] == "\0" else piece if piece[:1] == "\n" else " " + piece)
-
-    def joined(self, pieces: list[str]) -> str:
-        return " " + (END + " ").join(pieces)
-
-
 class WordEncoder(_Encoder):
-    """Lower-case words with a word-end mark; white space is dropped."""
+    """Lower-case words with a word-end mark; white space is dropped.
+
+    Many texts are cut into words at once, on their bytes.  A run of other bytes than white
+    space that holds anything but ASCII and ``letters`` is cut by :meth:`split` instead.
+    """
 
     WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-    BULK = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}\x01]+|\x01")
 
     def __init__(self, path: str):
         super().__init__(path)
         from tokenizers import Tokenizer
 
         self.normal = Tokenizer.from_file(path).normalizer.normalize_str
-
-    def pieces(self, text: str) -> list[str]:
-        return text.replace("\n", " ").split(" ")
+        #: Lower case of the letters that take two bytes in UTF-8, 0 for other code points.
+        self.letters = np.zeros(0x800, np.uint16)
+        for code in range(0x80, 0x800):
+            low = self.normal(chr(code))
+            if regex.fullmatch(r"\p{L}", low) and 0x80 <= ord(low) < 0x800:
+                self.letters[code] = ord(low)
 
     def split(self, piece: str) -> list[str]:
+        """The words of a piece without regard to kinds of bytes."""
         return self.WORD.findall(piece.lower() if piece.isascii() else self.normal(piece))
 
-    def joined(self, pieces: list[str]) -> str:
-        return self.normal(END.join(pieces))
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        cut = [self.special.split(text) if any(mark in text for mark in self.marks) else [text] for text in texts]
+        found = iter(self._encode([part.encode() for parts in cut for part in parts[::2]]))
+        return [next(found) if len(parts) == 1 else
+                np.concatenate([np.array([self.merges.special[part]], "<i4") if k % 2 else next(found) for k, part in enumerate(parts)])
+                for parts in cut]
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        words, bounds = self.words(texts)
+        coded = words.dictionary_encode()
+        different, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        new = [w for w in different if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = different
+        self._learn(new)
+        ids = [self.known[w] for w in different]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, own = np.cumsum(counts) - counts, counts[at]
+        ends = np.r_[0, np.cumsum(own)]
+        flat = np.frombuffer(b"".join(ids), "<i4")[np.repeat(starts[at] - ends[:-1], own) + np.arange(ends[-1])]
+        bounds = ends[bounds].tolist()
+        return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and the index of each text's first word with the number of words last."""
+        raw = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n\n", np.uint8)
+        data, kind = buffers.LOWER[raw], KIND[raw]
+        lead = np.flatnonzero((raw >= 0xC0) & (raw < 0xE0))
+        low = self.letters[(raw[lead] & 31).astype(np.int64) << 6 | raw[lead + 1] & 63]
+        lead, low = lead[low > 0], low[low > 0]
+        data[lead], data[lead + 1] = 0xC0 | low >> 6, 0x80 | low & 63
+        kind[lead] = kind[lead + 1] = LETTER
+        other = np.flatnonzero(kind == OTHER)
+        if len(other):
+            spaces = np.flatnonzero(kind == SPACE)
+            after = np.unique(np.searchsorted(spaces, other))
+            edge = np.zeros(len(raw), np.int8)
+            edge[spaces[after - 1] + 1] = 1
+            edge[spaces[after]] -= 1
+            whole = np.cumsum(edge, dtype=np.int8).view(bool)
+            data[whole], kind[whole] = raw[whole], OTHER
+        first = np.r_[False, kind[1:] != kind[:-1]] & (kind != SPACE) | (kind == DIGIT)
+        # An apostrophe that no sign precedes takes the ending after it along.
+        mark = np.flatnonzero(first & (data == ord("'")) & (kind == SIGN))
+        one, two = data[mark + 1], data[mark + 2]
+        short = np.isin(one, [*b"stmd"])
+        long = np.isin(one, [*b"rv"]) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
+        first[mark[short | long] + 1] = False
+        rest = np.r_[mark[short] + 2, mark[long] + 3]
+        first[rest] |= kind[rest] == LETTER
+        kept = kind != SPACE
+        data = data[kept]
+        offsets = np.append(np.flatnonzero(first[kept]), len(data))
+        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        begins = np.cumsum([1, *(len(t) + 1 for t in texts)])
+        return words, np.searchsorted(np.flatnonzero(first), begins)
+
+    def _learn(self, new: list[bytes]) -> None:
+        cut = {w: [x.encode() for x in self.split(w.decode())] for w in new if not w.isalnum()}
+        words = [w for w in new if w.isalnum()]
+        words += {x for parts in cut.values() for x in parts}.difference(self.known, words)
+        flat, starts, counts = self.merges.words(words)
+        data = flat.tobytes()
+        for word, a, n in zip(words, (starts * 4).tolist(), (counts * 4).tolist(), strict=True):
+            self.known[word] = data[a:a + n]
+        for word, parts in cut.items():
+            self.known[word] = b"".join([self.known[x] for x in parts])
 
 
 @lru_cache(maxsize=2)

@@ -153,6 +153,26 @@ def test_token_ids_equal_the_library(spark):
     assert [found[i]["decoded"] for i in range(len(texts))] == [t or "" for t in texts]
 
 
+def test_words_are_cut_like_the_library():
+    from tokenizers import Tokenizer
+
+    # Made-up strings of signs that end words, change case or combine.
+    draw, signs = random.Random(7), [*"aSTdMlLrReV''!.,- \t\n09", "'s", "'LL", *"éÉßŸİΣςЖא×µ½\x85\xa0\u030c’中가J\x00\x1c", "<|endoftext|>"]
+    texts = ["".join(draw.choice(signs[:k]) for _ in range(draw.randrange(14))) for k in (25, len(signs)) for _ in range(3000)]
+    path = os.path.join(VOCABULARY, "word_bpe_49k.json")
+    other = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in WordEncoder(path).encode(texts)] == [x.ids for x in other]
+
+
+def test_a_word_is_merged_once(monkeypatch):
+    own, merged = WordEncoder(os.path.join(VOCABULARY, "word_bpe_49k.json")), []
+    merge = own.merges.words
+    monkeypatch.setattr(own.merges, "words", lambda words: merged.extend(words) or merge(words))
+    for text in ("Hello, world", "(hello) WORLD!", "world's hello."):
+        own.encode([text])
+    assert merged.count(b"hello") == merged.count(b"world") == 1
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(VOCABULARY, "word_bpe_49k.json")
     texts = [*ODD, *prose(60, words=90)]
